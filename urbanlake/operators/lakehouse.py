@@ -9,7 +9,7 @@ all null ids of a source) on the map side, so no single task receives a whole ho
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +108,8 @@ def time_range(silver: DataFrame, start: datetime | None = None, end: datetime |
     if start is not None:
         out = out.where(F.col("observed_at") >= F.lit(start)).where(ym >= start.year * 12 + start.month)
     if end is not None:
-        out = out.where(F.col("observed_at") < F.lit(end)).where(ym <= end.year * 12 + end.month)
+        last = end - timedelta(microseconds=1)
+        out = out.where(F.col("observed_at") < F.lit(end)).where(ym <= last.year * 12 + last.month)
     return out
 
 

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake import config
+from urbanlake.operators import backfill as BF
 from urbanlake.operators import catalog as C
 from urbanlake.operators import geo as G
 from urbanlake.operators import lakehouse as LH
 from urbanlake.operators import quality as Q
 from urbanlake.operators import series as SE
 from urbanlake.operators import stations as ST
+from urbanlake.plans import refresh as R
+from urbanlake.session import run_folder
 from urbanlake.sources.bronze import from_landed
 from urbanlake.sources.tables import Tables
 
@@ -299,3 +302,72 @@ def map_points(spark, root):
 def operational_alerts(spark, root):
     fresh = G.newest_collections(Tables(spark, root).features)
     return G.operational_alerts(G.traffic_events(fresh), stations(spark, root))
+
+
+# ---- jobs that write tables -----------------------------------------------------------------
+
+
+def compact_silver(spark, root):
+    """Rebuild silver into a fresh folder under the work root and return the written table."""
+    paths = R.RefreshPaths(run_folder(spark, "compact_silver"))
+    written, _ = R.compact_silver(spark, bronze(spark, root), paths.silver)
+    return written
+
+
+def quality_check(spark, root):
+    paths = R.RefreshPaths(run_folder(spark, "quality_check"))
+    written, _ = R.compact_silver(spark, bronze(spark, root), paths.silver)
+    return R.quality_check(written, paths.report)
+
+
+def hourly_station_availability(spark, root):
+    paths = R.RefreshPaths(run_folder(spark, "hourly_station_availability"))
+    _, written = R.publish_mart(spark, silver(spark, root), paths.mart)
+    return written
+
+
+def model_tests(spark, root):
+    return Q.model_tests(staged(spark, root), mart(spark, root))
+
+
+def gated_refresh(spark, root):
+    return R.gated_refresh(spark, bronze(spark, root), R.RefreshPaths(run_folder(spark, "gated_refresh")))
+
+
+def time_range_filter(spark, root):
+    """Silver written partitioned, then read back with the range: only the year/month folders
+    the range can touch are listed and scanned."""
+    paths = R.RefreshPaths(run_folder(spark, "time_range_filter"))
+    written, _ = R.compact_silver(spark, bronze(spark, root), paths.silver)
+    return LH.time_range(written, RANGE_START, RANGE_END)
+
+
+# ---- backfill planning ----------------------------------------------------------------------
+
+GAP_MONTHS = ["2026-05", "2026-06", "2026-07"]
+
+
+def plan(spark, root):
+    t = Tables(spark, root)
+    return BF.backfill_plan(t.backfill_requests, t.sources, t.datastreams)
+
+
+def month_windows(spark, root):
+    t = Tables(spark, root)
+    return BF.month_windows(BF.valid_requests(t.backfill_requests, t.sources)).select(
+        "request_id", "window_start", "window_end"
+    )
+
+
+def backfill_plan(spark, root):
+    return plan(spark, root).drop("overwrite")
+
+
+def pending_windows(spark, root):
+    return BF.pending_windows(plan(spark, root), Tables(spark, root).finished_windows).drop("overwrite")
+
+
+def backfill_coverage_gaps(spark, root):
+    t = Tables(spark, root)
+    channels = C.tag_streams(t.datastreams, t.sources)
+    return BF.coverage_gaps(t.finished_windows, channels, GAP_MONTHS)
