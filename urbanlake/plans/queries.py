@@ -18,9 +18,12 @@ from urbanlake.operators import catalog as C
 from urbanlake.operators import geo as G
 from urbanlake.operators import lakehouse as LH
 from urbanlake.operators import quality as Q
+from urbanlake.operators import sampling as SM
 from urbanlake.operators import series as SE
 from urbanlake.operators import stations as ST
+from urbanlake.plans import backfill as BFJ
 from urbanlake.plans import refresh as R
+from urbanlake.plans import sample as SMJ
 from urbanlake.session import run_folder
 from urbanlake.sources.bronze import from_landed
 from urbanlake.sources.tables import Tables
@@ -371,3 +374,47 @@ def backfill_coverage_gaps(spark, root):
     t = Tables(spark, root)
     channels = C.tag_streams(t.datastreams, t.sources)
     return BF.coverage_gaps(t.finished_windows, channels, GAP_MONTHS)
+
+
+def backfill_ingest(spark, root):
+    """Run all backfill requests against a fresh bronze and marker folder under the work root."""
+    t = Tables(spark, root)
+    paths = BFJ.BackfillPaths(run_folder(spark, "backfill_ingest"))
+    return BFJ.run_backfill(
+        spark, t.backfill_requests, t.sources, t.datastreams, t.finished_windows, bronze(spark, root), paths
+    )
+
+
+# ---- sampling -------------------------------------------------------------------------------
+
+
+def _sample(spark, root, name):
+    t = Tables(spark, root)
+    paths = SMJ.SamplePaths(run_folder(spark, name))
+    records = LH.dedup_observations(bronze(spark, root))
+    written, doc = SMJ.run_sample(spark, records, t.datastreams, t.sources, paths, generated_at=AS_OF)
+    return paths, written, doc
+
+
+def multimodal_sample(spark, root):
+    """Draw, export and describe the sample; returns the rows as written to the export."""
+    _, written, _ = _sample(spark, root, "multimodal_sample")
+    return written
+
+
+def sample_manifest(spark, root):
+    t = Tables(spark, root)
+    _, written, _ = _sample(spark, root, "sample_manifest")
+    channels = SM.sample_channels(t.datastreams, t.sources)
+    return SM.sample_manifest(written, channels, t.sources)
+
+
+def verify_manifest(spark, root):
+    paths, _, _ = _sample(spark, root, "verify_manifest")
+    return SMJ.verify_manifest(spark, paths, min_rows=1)
+
+
+def universe_summary(spark, root):
+    _, written, _ = _sample(spark, root, "universe_summary")
+    rows = written.agg(F.count(F.lit(1)).alias("sample_rows"))
+    return C.universe_summary(catalog(spark, root), rows, AS_OF)
