@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake import config
+from urbanlake.functions import exprs as X
 from urbanlake.operators import backfill as BF
 from urbanlake.operators import catalog as C
 from urbanlake.operators import geo as G
@@ -26,7 +27,8 @@ from urbanlake.plans import refresh as R
 from urbanlake.plans import sample as SMJ
 from urbanlake.session import run_folder
 from urbanlake.sources.bronze import from_landed
-from urbanlake.sources.tables import Tables
+from urbanlake.sources.tables import Tables, read_table_stream
+from urbanlake.streaming import jobs as SJ
 
 AS_OF = datetime(2026, 8, 1, tzinfo=timezone.utc)
 RANGE_START = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -418,3 +420,50 @@ def universe_summary(spark, root):
     _, written, _ = _sample(spark, root, "universe_summary")
     rows = written.agg(F.count(F.lit(1)).alias("sample_rows"))
     return C.universe_summary(catalog(spark, root), rows, AS_OF)
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
+
+def _observation_stream(spark, root, name, **keep):
+    """Run the observation stream over the landed table until all input is consumed."""
+    paths = SJ.StreamPaths(run_folder(spark, name))
+    handler = SJ.ObservationStream(spark, paths, **keep)
+    stream = from_landed(read_table_stream(spark, root, "landed_observations"))
+    SJ.run_observation_stream(stream, handler, paths.checkpoint)
+    return handler
+
+
+def stream_compact(spark, root):
+    return _observation_stream(spark, root, "stream_compact", stats=False, mart=False, live=False).silver()
+
+
+def stream_hourly(spark, root):
+    return _observation_stream(spark, root, "stream_hourly", stats=False, mart=True, live=False).mart()
+
+
+def stream_live_stations(spark, root):
+    t = Tables(spark, root)
+    h = _observation_stream(spark, root, "stream_live_stations", stats=False, mart=False, live=True)
+    return h.live_stations(t.datastreams, t.sources, AS_OF)
+
+
+def stream_quality_monitor(spark, root):
+    return _observation_stream(spark, root, "stream_quality_monitor", stats=True, mart=False, live=False).report()
+
+
+def stream_freshness(spark, root):
+    return _observation_stream(spark, root, "stream_freshness", stats=True, mart=False, live=False).freshness(AS_OF)
+
+
+def silver_upsert(spark, root):
+    """Silver built from records ingested before the cutoff, then the rest merged in."""
+    b = bronze(spark, root)
+    ingested = X.parse_instant("ingested_at")
+    before = b.where(ingested < F.lit(CUTOFF))
+    after = b.where(~(ingested < F.lit(CUTOFF)) | ingested.isNull())
+    base = run_folder(spark, "silver_upsert")
+    SJ.silver_upsert(spark, before, after, f"{base}/silver", f"{base}/staging")
+    return SJ.ObservationStream(spark, SJ.StreamPaths(base)).silver()

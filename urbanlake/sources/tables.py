@@ -32,3 +32,21 @@ class Tables:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` under ``root`` as a file stream: new Parquet files become new batches.
+
+    A table stored as one file is streamed from its folder with a name filter.
+    """
+    use_utc(spark)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.isDirectory(hpath):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
