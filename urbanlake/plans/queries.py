@@ -25,7 +25,9 @@ from urbanlake.operators import stations as ST
 from urbanlake.plans import backfill as BFJ
 from urbanlake.plans import refresh as R
 from urbanlake.plans import sample as SMJ
+from urbanlake.plans import serving as SV
 from urbanlake.session import run_folder
+from urbanlake.sources.writers import table_write
 from urbanlake.sources.bronze import from_landed
 from urbanlake.sources.tables import Tables, read_table_stream
 from urbanlake.streaming import jobs as SJ
@@ -467,3 +469,55 @@ def silver_upsert(spark, root):
     base = run_folder(spark, "silver_upsert")
     SJ.silver_upsert(spark, before, after, f"{base}/silver", f"{base}/staging")
     return SJ.ObservationStream(spark, SJ.StreamPaths(base)).silver()
+
+
+# ---- documents ------------------------------------------------------------------------------
+
+PROVENANCE = "city open-data map services"
+EMISSIONS_MODEL = {"tripKm": config.TRIP_KM, "kgPerKm": config.KG_CO2_PER_KM}
+
+
+def _snapshot(spark, root):
+    hist = snapshot_history(spark, root)
+    return SV.snapshot_document(
+        stations(spark, root),
+        network_metrics(spark, root),
+        catalog(spark, root),
+        universe_summary(spark, root),
+        hist,
+        C.coverage_estimate(coverage(spark, root)),
+        AS_OF,
+    )
+
+
+def dashboard_snapshot(spark, root):
+    """Assemble the snapshot document and publish it as JSON; returns the published row."""
+    return SV.publish(_snapshot(spark, root), f"{run_folder(spark, 'dashboard_snapshot')}/dashboard", spark)
+
+
+def live_station_refresh(spark, root):
+    """Publish the snapshot with the live stations and metrics overlaid; returns the live rows."""
+    folder = run_folder(spark, "live_station_refresh")
+    snap = SV.publish(_snapshot(spark, root), f"{folder}/snapshot", spark)
+    live = live_stations(spark, root)
+    SV.publish(SV.live_refresh(snap, live, live_overlay(spark, root), AS_OF), f"{folder}/published", spark)
+    return live
+
+
+def urban_layers_refresh(spark, root):
+    """Rebuild both layers from the newest collections, publish the layers document, log
+    rejected features; returns the layer rows."""
+    folder = run_folder(spark, "urban_layers_refresh")
+    t = Tables(spark, root)
+    rows = G.urban_layers(t.features)
+    SV.publish(SV.layers_document(rows, None, PROVENANCE, EMISSIONS_MODEL), f"{folder}/layers", spark)
+    table_write(G.rejected_features(t.features), f"{folder}/rejected_features")
+    return rows
+
+
+def geojson_export(spark, root):
+    """Every map point as a GeoJSON feature, written one feature per line as text."""
+    out = G.geojson_features(stations(spark, root), layers(spark, root))
+    path = f"{run_folder(spark, 'geojson_export')}/features"
+    out.select("feature").write.mode("overwrite").text(path)
+    return out
