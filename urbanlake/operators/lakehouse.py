@@ -36,21 +36,23 @@ VERSION_ORDER = ["ingested_at", "received_at", "observed_at", "observed_until",
 
 def type_observations(bronze: DataFrame) -> DataFrame:
     """Type every bronze record (no deduplication): text and number of the result, lenient
-    instants with interval start and end, year and month of the observed start in UTC."""
-    observed_at = X.parse_instant(X.interval_start("phenomenon_time"))
-    return bronze.select(
+    instants with interval start and end, year and month of the observed start in UTC.
+
+    Instants are parsed once in a first projection; year and month read the parsed column,
+    so the parse is not repeated inside them.
+    """
+    parsed = bronze.select(
         F.col("observation_id").cast("bigint").alias("observation_id"),
         F.col("source"),
         F.col("datastream_id").cast("bigint").alias("datastream_id"),
         X.json_text("result").alias("result"),
         X.json_number("result").alias("numeric_result"),
-        observed_at.alias("observed_at"),
+        X.parse_instant(X.interval_start("phenomenon_time")).alias("observed_at"),
         X.parse_instant(X.interval_end("phenomenon_time")).alias("observed_until"),
         X.parse_instant("result_time").alias("received_at"),
         X.parse_instant("ingested_at").alias("ingested_at"),
-        F.year(observed_at).alias("year"),
-        F.month(observed_at).alias("month"),
     )
+    return parsed.select("*", F.year("observed_at").alias("year"), F.month("observed_at").alias("month"))
 
 
 def latest_version(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
