@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanlake.llm import packing, quality, sharding, tiling, token_counts, urls, warc
+from urbanlake.llm import jaccard, packing, quality, sharding, tiling, token_counts, urls, warc
 from urbanlake.llm.common import read_corpus
 from urbanlake.session import run_folder
 
@@ -52,3 +52,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and quality verdict of every document."""
     docs = read_corpus(spark, root, "documents")
     return quality.judge_quality(docs, quality.fit_quality(docs, read_corpus(spark, root, "labels")))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return jaccard.near_duplicates(read_corpus(spark, root, "documents"))
