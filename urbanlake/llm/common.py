@@ -71,3 +71,14 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, block_
     firsts = dealt.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_n")).select(*keys, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     return dealt.join(firsts, [*keys, "_block"]).withColumn(name, F.col("_first") + F.row_number().over(within) - 1).drop("_block", "_first")
+
+
+def texts_of(docs: DataFrame, ids: DataFrame, flags: int = 1 << 20) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``ids``, and of few others.
+
+    A table of at most ``flags`` hash values is broadcast, however many ids there are, so that
+    most texts nobody asked for are dropped before the join that follows.
+    """
+    flag = F.pmod(F.xxhash64("doc_id"), F.lit(flags)).cast("int")
+    asked = ids.select(flag.alias("_flag")).distinct()
+    return docs.select("doc_id", "text", flag.alias("_flag")).join(F.broadcast(asked), "_flag", "left_semi").select("doc_id", "text")

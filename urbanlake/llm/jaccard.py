@@ -6,15 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.common import in_portions, map_columns, written
+from urbanlake.llm.common import in_portions, map_columns, texts_of, written
 from urbanlake.llm.components import components
 from urbanlake.llm.words import mixed, run_hashes, word_hashes
 
 #: Shingles whose hash lies in this share of all hashes are indexed.
 INDEXED_SHARE = 0.3
 _BOUND = np.uint64(int(INDEXED_SHARE * 2**64))
-#: Flags of the documents whose text a comparison needs; the table of flags has at most so many rows.
-_FLAGS = 1 << 20
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -87,9 +85,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, homes: DataFrame, width: in
     spark = docs.sparkSession
     side = lambda s: homes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"))
     named = written(spark, pairs.join(side("a"), "a").join(side("b"), "b"), "pairs")
-    flag = lambda c: F.pmod(F.xxhash64(c), F.lit(_FLAGS)).cast("int").alias("_flag")
-    flags = named.select(flag("a_doc")).union(named.select(flag("b_doc"))).distinct()
-    texts = docs.select("doc_id", "text", flag("doc_id")).join(F.broadcast(flags), "_flag", "left_semi").select("doc_id", "text")
+    texts = texts_of(docs, named.select(F.col("a_doc").alias("doc_id")).union(named.select("b_doc")))
     text = lambda s: texts.select(F.col("doc_id").alias(f"{s}_doc"), F.col("text").alias(f"{s}_text"))
     rows = named.join(text("a"), "a_doc").join(text("b"), "b_doc").select("a", "b", "a_text", "b_text")
 

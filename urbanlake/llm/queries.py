@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanlake.llm import jaccard, packing, quality, sharding, tiling, token_counts, urls, warc
+from urbanlake.llm import jaccard, packing, quality, sharding, suffixes, tiling, token_counts, urls, warc
 from urbanlake.llm.common import read_corpus
 from urbanlake.session import run_folder
 
@@ -57,3 +57,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return jaccard.near_duplicates(read_corpus(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when strings of 400 bytes that occur twice are cut."""
+    return suffixes.removed_repeats(read_corpus(spark, root, "documents"))
