@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from urbanlake.llm.components import components
 from urbanlake.llm.words import mixed, run_hashes, word_hashes
 
 #: Shingles whose hash lies in this share of all hashes are indexed.
-INDEXED_SHARE = 0.3
+INDEXED_SHARE = 0.25
+#: 64-bit words of a row of the token-group matrix; shingles share its 1,024 columns by hash.
+_WORDS = 16
 _BOUND = np.uint64(int(INDEXED_SHARE * 2**64))
 
 
@@ -60,18 +64,18 @@ def indexed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return map_columns(docs.select("doc_id", "text"), "doc_id long, set_id long, n long, low long, tokens array<long>", start)
 
 
-def shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """For each set that can have a partner: its indexed shingles that other sets have too, rarest
-    first, and in ``prefix`` those of them of which a partner must have at least one.
+def shared_tokens(sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """For each set that can have a partner: its indexed shingles that other documents have too,
+    rarest first, and in ``prefix`` those of them of which a partner must have at least one.
 
     Order all shingles by frequency. Similar sets share a shingle among the first
-    ``n - needed + 1`` of either. Shingles of one set only come first and lead to nobody, so a set
-    with that many of them is out.
+    ``n - needed + 1`` of either. Shingles of one document only come first and lead to nobody, so
+    a set with that many of them is out.
     """
-    rows = sets.select("set_id", "n", "low", F.size("tokens").alias("indexed"), F.explode("tokens").alias("token"))
-    counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("often"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-    common = rows.join(counts.where("a < b").select("token", "often"), "token")
-    own = common.groupBy("set_id", "n", "low", "indexed").agg(F.array_sort(F.collect_set(F.struct("often", "token"))).alias("shared"))
+    rows = sets.select("set_id", F.explode("tokens").alias("token"))
+    counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    common = rows.join(counts, "token").groupBy("set_id")
+    own = common.agg(F.array_sort(F.collect_set(F.struct("often", "token"))).alias("shared")).join(homes.drop("doc_id"), "set_id")
     room = F.col("n") - _needed(F.col("n"), percent) + 1 - F.col("indexed") + F.size("shared")
     return (
         own.withColumn("room", F.least(room, F.size("shared")).cast("int"))
@@ -130,20 +134,24 @@ def _central_pairs(sets: DataFrame, percent: int) -> DataFrame:
 def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
     """All pairs between groups that can still be similar.
 
-    The matrix holds, for each group, the union of its members' indexed shingles. A query set
-    opens a group only if so many of its shingles are in the union that a member may be similar.
+    The matrix marks, for each group, the union of its members' indexed shingles. A query set
+    opens a group only if few enough of its shingles are surely outside the union: those that no
+    other document has, and at least one for each of its marks that the group lacks.
     """
     rows = sets.select("set_id", "n", "group", F.explode("prefix").alias("token"))
     open_tokens = rows.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
     rows = rows.join(open_tokens, "token")
     other = rows.select("token", F.col("group").alias("g")).distinct()
     queries = rows.join(other, "token").where("group < g").select("set_id", "g").distinct()
-    below = F.filter("shared", lambda t: (t >= 0) & (t < F.lit(int(_BOUND))))
-    matrix = sets.select(F.col("group").alias("g"), F.explode(below).alias("token")).distinct()
-    lacking = F.col("n") - _needed(F.col("n"), percent)
-    asked = queries.join(sets.select("set_id", "n", "low", below.alias("own")), "set_id").withColumn("least", F.col("low") - lacking)
-    found = asked.select("set_id", "g", "least", F.explode_outer("own").alias("token")).join(matrix.withColumn("hit", F.lit(1)), ["g", "token"], "left")
-    opened = found.groupBy("set_id", "g").agg(F.count("hit").alias("hits"), F.first("least").alias("least")).where("hits >= least").select("set_id", "g")
+    held = F.explode_outer(F.filter("shared", lambda t: (t >= 0) & (t < F.lit(int(_BOUND))))).alias("token")
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(token, 4), 64L) as int))")
+    words = [f"w{i}" for i in range(_WORDS)]
+    filled = [F.bit_or(F.when(F.pmod("token", F.lit(_WORDS)) == i, bit).otherwise(0)).alias(w) for i, w in enumerate(words)]
+    marks = written(sets.sparkSession, sets.select("set_id", "group", "n", "low", held).groupBy("set_id", "group", "n", "low").agg(F.count("token").alias("held"), *filled), "token_marks")
+    matrix = marks.groupBy(F.col("group").alias("g")).agg(*(F.bit_or(w).alias(f"g_{w}") for w in words))
+    outside = reduce(Column.__add__, (F.bit_count(F.col(w).bitwiseAND(F.bitwise_not(F.col(f"g_{w}")))) for w in words))
+    lacking = F.col("low") - F.col("held") + outside
+    opened = queries.join(marks.drop("group"), "set_id").join(matrix, "g").where(lacking <= F.col("n") - _needed(F.col("n"), percent)).select("set_id", "g")
     members = rows.select("token", F.col("group").alias("g"), F.col("set_id").alias("b"), F.col("n").alias("b_n"))
     pairs = rows.join(opened, "set_id").join(members, ["token", "g"]).where(_sizes_fit("n", "b_n", percent))
     return pairs.select(F.col("set_id").alias("a"), "b").distinct()
@@ -164,15 +172,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, central_
     """
     spark = docs.sparkSession
     sets = written(spark, indexed_sets(docs, width, percent), "shingle_sets")
-    homes = written(spark, sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_homes")
-    shared = written(spark, shared_tokens(sets.where("n > 0"), percent), "shared_tokens")
+    sized = [F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("low").alias("low"), F.first(F.size("tokens")).alias("indexed")]
+    homes = written(spark, sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(*sized), "set_homes")
+    shared = written(spark, shared_tokens(sets.where("n > 0"), homes, percent), "shared_tokens")
     links, groups = None, None
     for turn in range(central_rounds + 1):
         find = _central_pairs if turn < central_rounds else _open_groups
         found = written(spark, similar_pairs(docs, find(_with_groups(shared, groups), percent), homes, width, percent), "similar_pairs")
         links = found if links is None else links.union(found)
         groups = components(links)
-    classes = _with_groups(homes, groups)
+    classes = _with_groups(homes.select("set_id", "doc_id"), groups)
     first = classes.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(first, "group").select("set_id", "component_id")
     own = F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
