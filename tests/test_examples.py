@@ -3,7 +3,7 @@
 All sensor rows, station names and feature properties below are made up for the tests.
 """
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from urbanlake.operators import lakehouse as LH
 from urbanlake.operators import quality as Q
 from urbanlake.operators import series as SE
 from urbanlake.operators import stations as ST
+from urbanlake.plans import serving as SV
 
 UTC = timezone.utc
 BIKE_SOURCES = [
@@ -45,14 +46,14 @@ def stream_row(i, desc, loc, result, ptime, coverage="2025-01-01T00:00:00Z/2026-
 
 def test_month_windows_clip_and_tile(spark):
     req = spark.createDataFrame(
-        [(1, "bike-share", date(2025, 1, 15), date(2025, 3, 3), None, False, datetime(2025, 3, 3, tzinfo=UTC)),
+        [(1, "bike-share", date(2024, 11, 20), date(2025, 1, 9), None, False, datetime(2025, 3, 3, tzinfo=UTC)),
          (2, "bike-share", date(2025, 1, 15), date(2025, 1, 15), None, False, datetime(2025, 3, 3, tzinfo=UTC)),
          (3, "nowhere", date(2025, 1, 15), date(2025, 2, 1), None, False, datetime(2025, 3, 3, tzinfo=UTC))],
         schemas.BACKFILL_REQUESTS,
     )
     w = BF.month_windows(BF.valid_requests(req, sources_df(spark))).orderBy("window_start").collect()
     assert [(r.window_start, r.window_end) for r in w] == [
-        (date(2025, 1, 15), date(2025, 2, 1)), (date(2025, 2, 1), date(2025, 3, 1)), (date(2025, 3, 1), date(2025, 3, 3))
+        (date(2024, 11, 20), date(2024, 12, 1)), (date(2024, 12, 1), date(2025, 1, 1)), (date(2025, 1, 1), date(2025, 1, 9))
     ]
     bad = {r.request_id: r.reason for r in BF.invalid_requests(req, sources_df(spark)).collect()}
     assert bad == {2: "end not after start", 3: "unknown source"}
@@ -135,10 +136,10 @@ def test_quality_report_edges(spark):
 def test_station_status_and_region(spark):
     streams = spark.createDataFrame(
         [
-            stream_row(1, "Bikeshare-Station A", [10.0, 53.58], "8", "2026-08-09T09:55:00Z"),
-            stream_row(2, "", [10.0, 53.58], "0", "2026-08-09T09:55:00Z"),
-            stream_row(3, None, [10.0, 53.58], "2", "2026-08-09T09:55:00Z"),
-            stream_row(4, "D", [10.0, 53.58], "9", "2026-08-09T04:00:00Z"),
+            stream_row(1, "Bikeshare-Station A", [10.0, 53.58], "14", "2026-08-09T09:41:00Z"),
+            stream_row(2, "", [10.0, 53.58], "0", "2026-08-09T09:12:00Z"),
+            stream_row(3, None, [10.0, 53.58], "1", "2026-08-09T08:30:00Z"),
+            stream_row(4, "D", [10.0, 53.58], "31", "2026-08-09T02:20:00Z"),
             stream_row(5, "E", [10.0, 53.58, 5.0], "9", "2026-08-09T09:55:00Z"),
             stream_row(6, "F", [9.0, 53.50], "2.7", "2026-08-09T06:59:59.999Z"),
             stream_row(7, "G", [9.0, 53.50], "0", "2026-08-09T07:00:00Z"),
@@ -187,13 +188,13 @@ def test_rankings_metrics_and_co2(spark):
 
 def test_hourly_history_means(spark):
     rows = spark.createDataFrame(
-        [(datetime(2026, 8, 9, 8, 5), 4.0), (datetime(2026, 8, 9, 8, 55), 8.0), (datetime(2026, 8, 9, 9, 5), 9.0),
+        [(datetime(2026, 8, 9, 8, 1), 3.0), (datetime(2026, 8, 9, 8, 20), 10.0), (datetime(2026, 8, 9, 8, 59), 14.0), (datetime(2026, 8, 9, 9, 30), 21.0),
          (datetime(2026, 8, 9, 10, 5), 2.0), (datetime(2026, 8, 9, 10, 6), 3.0),
          (datetime(2026, 8, 9, 11, 5), 4.0), (datetime(2026, 8, 9, 11, 6), None)],
         "observed_at timestamp, numeric_result double",
     )
     h = {r.hour.hour: (r.available_bikes, r.observations) for r in SE.hourly_history(rows).collect()}
-    assert h == {8: (6, 2), 9: (9, 1), 10: (2, 2), 11: (4, 1)}
+    assert h == {8: (9, 3), 9: (21, 1), 10: (2, 2), 11: (4, 1)}
     live = {r.hour.hour: (r.available_bikes, r.observations) for r in SE.hourly_history_live(rows).collect()}
     assert live[10] == (3, 2) and live[11] == (2, 2)
 
@@ -261,7 +262,7 @@ def features_df(spark, rows):
 
 def test_centroids_any_depth(spark):
     f = features_df(spark, [
-        ("traffic", "traffic/2026-08-01/page-1", 0, "a", "Polygon", "[[[10.0, 53.5], [10.2, 53.7]]]", {}),
+        ("traffic", "traffic/2026-08-01/page-1", 0, "a", "Polygon", "[[[9.8, 53.2], [10.4, 53.3], [10.1, 53.7]]]", {}),
         ("traffic", "traffic/2026-08-01/page-1", 1, "b", "Polygon", "[[[0,0],[4,0],[4,4],[0,4],[0,0]]]", {}),
         ("traffic", "traffic/2026-08-01/page-1", 2, "c", "Point", "[10.0, 53.5, 12.0]", {}),
         ("traffic", "traffic/2026-08-01/page-1", 3, "d", "Point", "[]", {}),
@@ -269,7 +270,7 @@ def test_centroids_any_depth(spark):
         ("traffic", "traffic/2026-08-01/page-1", 5, "f", "MultiPolygon", "[[[[1,1],[3,3]]],[[[5,5],[7,7]]]]", {}),
     ])
     c = {r.position: r for r in G.feature_centroids(f).collect()}
-    assert round(c[0].longitude, 6) == 10.1 and round(c[0].latitude, 6) == 53.6
+    assert round(c[0].longitude, 6) == 10.1 and round(c[0].latitude, 6) == 53.4
     assert (c[1].longitude, c[1].latitude, c[1].vertices) == (1.6, 1.6, 5)
     assert (c[2].longitude, c[2].latitude) == (10.0, 53.5)
     assert c[3].vertices == 0 and c[3].longitude is None and c[4].vertices == 0
@@ -278,21 +279,21 @@ def test_centroids_any_depth(spark):
 
 def test_traffic_and_transit_normalisers(spark):
     f = features_df(spark, [
-        ("traffic", "t/1/page-1", 0, None, "Point", "[10, 53]", {"strasse": "Gänsemarkt", "art": "Sperrung", "lage": "closed"}),
+        ("traffic", "t/1/page-1", 0, None, "Point", "[10, 53]", {"strasse": "Beispielgaßchen", "art": "Sperrung", "lage": "one lane"}),
         ("traffic", "t/1/page-1", 1, "", "Point", "[10, 53]", {"art": "Stau nach Sperrung", "id": "x1"}),
         ("traffic", "t/1/page-1", 2, "k", "Point", "[10, 53]", {"art": "", "typ": "Stau"}),
         ("traffic", "t/1/page-1", 3, "k2", "Point", "[10, 53]", {"lage": "gesperrt"}),
-        ("transit", "s/1/page-1", 0, None, "Point", "[10, 53]", {"haltestelle": "Rathaus", "linien": "U3, S1", "abfahrten": "42"}),
+        ("transit", "s/1/page-1", 0, None, "Point", "[10, 53]", {"haltestelle": "Musterplatz", "linien": "U9, S7", "abfahrten": "17"}),
         ("transit", "s/1/page-1", 1, "s2", "Point", "[10, 53]", {"linien": "U1; ,S3,", "abfahrten": "12.0"}),
         ("transit", "s/1/page-1", 2, "s3", "Point", "[10, 53]", {"lines": '[1, " U2"]', "departures": " 7 "}),
         ("transit", "s/1/page-1", 3, "s4", "Point", "[]", {"name": "gone"}),
     ])
     t = {r.position: r for r in G.traffic_events(f).collect()}
-    assert (t[0].status, t[0].title, t[0].id, t[0].description) == ("closure", "Gänsemarkt", "traffic", "closed")
+    assert (t[0].status, t[0].title, t[0].id, t[0].description) == ("closure", "Beispielgaßchen", "traffic", "one lane")
     assert (t[1].status, t[1].id, t[1].title) == ("closure", "x1", "City")
     assert t[2].status == "congestion" and t[3].status == "construction"
     s = {r.position: r for r in G.transit_stops(f).collect()}
-    assert (s[0].name, s[0].lines, s[0].departures, s[0].mode) == ("Rathaus", ["U3", "S1"], 42, "rail")
+    assert (s[0].name, s[0].lines, s[0].departures, s[0].mode) == ("Musterplatz", ["U9", "S7"], 17, "rail")
     assert s[1].lines == ["U1", "S3"] and s[1].departures is None and s[1].name == "transit stop"
     assert s[2].lines == ["1", " U2"] and s[2].departures == 7
     assert 3 not in s
@@ -326,3 +327,38 @@ def test_alerts_order_and_cut(spark):
     assert a[3].detail == "0 bikes · 10:00"
     one = G.operational_alerts(traffic.limit(1), stations).collect()
     assert len(one) == 5
+
+
+def test_newest_rows_are_the_same_for_every_count(spark):
+    rows = spark.createDataFrame([(None, 1, datetime(2026, 8, 9)), (None, 2, None), ("a", 3, None)], "source string, observation_id long, observed_at timestamp")
+    for n in (2, 1000, 1001, 5000):
+        got = SE.newest_per_key(rows, ["source"], n, "observed_at", "observation_id").collect()
+        assert sorted((r.observation_id, r.rank) for r in got) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_time_range_prunes_by_utc_month(spark):
+    late = (1, "bike-share", 7, "3", "2026-05-31T23:00:00Z", None, None, "2026-06-02T00:00:00Z")
+    early = (2, "bike-share", 7, "3", "2026-06-01T01:00:00Z", None, None, "2026-06-02T00:00:00Z")
+    silver = LH.compact(bronze_df(spark, [late, early]))
+    east, west = timezone(timedelta(hours=2)), timezone(timedelta(hours=-2))
+    assert {r.observation_id for r in LH.time_range(silver, start=datetime(2026, 6, 1, tzinfo=east)).collect()} == {1, 2}
+    assert {r.observation_id for r in LH.time_range(silver, end=datetime(2026, 5, 31, 23, 30, tzinfo=west)).collect()} == {1, 2}
+
+
+def test_coverage_without_a_valid_channel_is_an_error(spark):
+    coverage = spark.createDataFrame([], "source string, coverage_start timestamp, coverage_end timestamp")
+    with pytest.raises(Exception, match="no channel of bike-share"):
+        C.coverage_estimate(coverage).collect()
+
+
+def test_a_reading_beyond_every_count_does_not_stop_the_snapshot(spark):
+    streams = spark.createDataFrame([stream_row(1, "A", [10.0, 53.58], "1e30", "2026-08-09T09:41:00Z"), stream_row(2, "B", [10.0, 53.58], "4", "2026-08-09T09:41:00Z")], schemas.DATASTREAMS)
+    assert {r.id: r.available_bikes for r in ST.station_snapshot(streams, sources_df(spark)).collect()} == {1: None, 2: 4}
+
+
+def test_layers_document_survives_an_empty_previous_one(spark):
+    layers = spark.createDataFrame([("traffic", "t", 0, "a", "b", "c", 1.0, 2.0)], "layer string, collection string, position int, id string, title string, kind string, latitude double, longitude double")
+    previous = spark.createDataFrame([("kept", (5.0,))], "provenance string, emissionsModel struct<factor: double>")
+    for given, want in ((None, ("new", 1.0)), (previous.limit(0), ("new", 1.0)), (previous, ("kept", 5.0))):
+        doc = SV.layers_document(layers, given, "new", {"factor": 1.0}).first()
+        assert (doc.provenance, doc.emissionsModel.factor, doc.counts.traffic) == (*want, 1)

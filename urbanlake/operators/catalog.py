@@ -66,15 +66,20 @@ def stream_coverage(streams: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def coverage_estimate(coverage: DataFrame, source: str = config.BIKE_SOURCE, cadence_seconds: int = 300) -> DataFrame:
-    """Earliest start, latest end and the sum of whole cadence slots, floored per channel."""
+    """Earliest start, latest end and the sum of whole cadence slots, floored per channel.
+
+    Fails if ``source`` has no channel with a valid interval.
+    """
     rows = coverage.where(F.col("source") == source)
     micros = X.epoch_micros("coverage_end") - X.epoch_micros("coverage_start")
     slots = F.greatest(F.lit(0), F.floor(micros / F.lit(cadence_seconds * 1_000_000)))
-    return rows.agg(
+    found = rows.agg(
         F.min("coverage_start").alias("first_observation"),
         F.max("coverage_end").alias("newest_observation"),
         F.sum(slots).cast("bigint").alias("estimated_rows"),
     )
+    missing = F.raise_error(F.lit(f"no channel of {source} has a valid coverage interval"))
+    return found.select(*(F.when(F.col(c).isNotNull(), F.col(c)).otherwise(missing).alias(c) for c in found.columns))
 
 
 def _slots_since(coverage_start, cadence_minutes, as_of: datetime):

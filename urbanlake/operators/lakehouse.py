@@ -9,7 +9,7 @@ all null ids of a source) on the map side, so no single task receives a whole ho
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +99,12 @@ def dedup_observations(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _utc_month(instant: datetime) -> int:
+    """The partition month of an instant given in any zone, counted from year 0."""
+    utc = instant.astimezone(timezone.utc)
+    return utc.year * 12 + utc.month
+
+
 def time_range(silver: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Rows with ``start <= observed_at < end`` (either side optional).
 
@@ -108,10 +114,9 @@ def time_range(silver: DataFrame, start: datetime | None = None, end: datetime |
     out = silver.where(F.col("observed_at").isNotNull())
     ym = F.col("year") * 12 + F.col("month")
     if start is not None:
-        out = out.where(F.col("observed_at") >= F.lit(start)).where(ym >= start.year * 12 + start.month)
+        out = out.where(F.col("observed_at") >= F.lit(start)).where(ym >= _utc_month(start))
     if end is not None:
-        last = end - timedelta(microseconds=1)
-        out = out.where(F.col("observed_at") < F.lit(end)).where(ym <= last.year * 12 + last.month)
+        out = out.where(F.col("observed_at") < F.lit(end)).where(ym <= _utc_month(end - timedelta(microseconds=1)))
     return out
 
 

@@ -13,36 +13,16 @@ from pyspark.sql import functions as F
 from urbanlake import config
 from urbanlake.functions import exprs as X
 
-# Above this many rows per key Catalyst no longer inserts a pre-shuffle group limit.
-GROUP_LIMIT_THRESHOLD = 1000
-
 
 def newest_per_key(df: DataFrame, keys: list[str], n: int, time_col: str, tie_col: str) -> DataFrame:
-    """Rows ranked 1..n per key by ``order``, with a ``rank`` column.
+    """Rows ranked 1..n per key, newest first, with a ``rank`` column; null keys are keys too.
 
-    For n up to the group-limit threshold the rank filter becomes a per-partition limit
-    ahead of the shuffle. For larger n a per-(key, day) count finds each key's oldest day
-    still needed, and only rows from that day on are ranked, so a hot key sends about n rows
-    plus one day of rows to its task instead of its whole history. Order is ``time_col``
-    then ``tie_col``, both descending with nulls last.
+    Order is ``time_col`` then ``tie_col``, both descending with nulls last. Spark turns the rank
+    filter into a limit ahead of the shuffle where its group-limit threshold allows ``n`` rows.
     """
     order = [F.col(time_col).desc_nulls_last(), F.col(tie_col).desc_nulls_last()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    if n <= GROUP_LIMIT_THRESHOLD:
-        return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    day = F.to_date(F.col(time_col))
-    daily = df.groupBy(*keys, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    cum = Window.partitionBy(*keys).orderBy(F.col("_day").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    cutoff = (
-        daily.withColumn("_before", F.coalesce(F.sum("_n").over(cum), F.lit(0)))
-        .where(F.col("_before") < n)
-        .groupBy(*keys)
-        .agg(F.min("_day").alias("_cutoff"), F.max(F.col("_day").isNull().cast("int")).alias("_needs_null"))
-    )
-    pruned = df.join(cutoff, keys).where(
-        (day >= F.col("_cutoff")) | (day.isNull() & (F.col("_needs_null") == 1)) | F.col("_cutoff").isNull()
-    )
-    return pruned.drop("_cutoff", "_needs_null").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= n)
 
 
 def recent_observations(silver: DataFrame, n: int = 288) -> DataFrame:

@@ -75,7 +75,8 @@ def station_snapshot(streams: DataFrame, sources: DataFrame, source: str = confi
     ).otherwise(F.col("_desc"))
     prefix = config.STATION_PREFIX
     name = F.when(name.startswith(prefix), name.substr(F.lit(len(prefix) + 1), F.length(name))).otherwise(name)
-    bikes = F.greatest(F.lit(0), F.col("_number").cast("bigint")).cast("int")
+    whole = F.col("_number").try_cast("int")
+    bikes = F.when(whole.isNotNull(), F.greatest(F.lit(0), whole))
     out = candidates.crossJoin(F.broadcast(newest)).select(
         "id",
         name.alias("name"),

@@ -384,9 +384,8 @@ def backfill_ingest(spark, root):
     """Run all backfill requests against a fresh bronze and marker folder under the work root."""
     t = Tables(spark, root)
     paths = BFJ.BackfillPaths(run_folder(spark, "backfill_ingest"))
-    return BFJ.run_backfill(
-        spark, t.backfill_requests, t.sources, t.datastreams, t.finished_windows, bronze(spark, root), paths
-    )
+    records = from_landed(t.landed_observations.distinct())
+    return BFJ.run_backfill(spark, t.backfill_requests, t.sources, t.datastreams, t.finished_windows, records, paths)
 
 
 # ---- sampling -------------------------------------------------------------------------------

@@ -147,7 +147,7 @@ def layers_document(layers: DataFrame, previous: DataFrame | None, provenance_de
     doc = traffic.crossJoin(transit)
     emissions = F.struct(*[F.lit(v).alias(k) for k, v in emissions_default.items()])
     if previous is not None:
-        doc = doc.crossJoin(previous.select(F.col("provenance").alias("_p"), F.col("emissionsModel").alias("_e")))
+        doc = doc.join(previous.limit(1).select(F.col("provenance").alias("_p"), F.col("emissionsModel").alias("_e")), F.lit(True), "left")
         prov, emis = F.coalesce("_p", F.lit(provenance_default)), F.coalesce("_e", emissions)
     else:
         prov, emis = F.lit(provenance_default), emissions

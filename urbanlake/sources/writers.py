@@ -20,11 +20,12 @@ def silver_write(df: DataFrame, root: str, mode: str = "overwrite") -> int:
     """Write silver as Zstandard Parquet partitioned by source, year, month; replace it in
     full by default. Returns the rows written.
 
-    No repartition by the partition columns: five skewed sources times a few months would
-    leave a handful of huge tasks. Each task writes its own file per partition value instead,
-    capped by ``maxRecordsPerFile``.
+    Rows are rebalanced by the partition columns first: adaptive execution merges the parts of
+    small partitions and splits large ones, so the number of files follows the data and not the
+    number of tasks, and no task writes a whole skewed partition.
     """
-    out, obs = _counted_write(df.select(*SILVER_COLUMNS), "silver_write")
+    balanced = df.select(*SILVER_COLUMNS).hint("rebalance", *map(F.col, SILVER_PARTITIONS))
+    out, obs = _counted_write(balanced, "silver_write")
     (
         out.write.mode(mode)
         .option("maxRecordsPerFile", 5_000_000)
