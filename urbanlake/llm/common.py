@@ -27,6 +27,14 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes, so that few texts are Python objects at once."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def map_columns(df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterator[dict] | dict]]) -> DataFrame:
     """Run a column function over Arrow batches of ``df``.
 
@@ -38,7 +46,7 @@ def map_columns(df: DataFrame, schema: str, start: Callable[[], Callable[..., It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in small_batches(batches):
             out = work(*(c.to_pylist() for c in batch.columns))
             for part in [out] if isinstance(out, dict) else out:
                 yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) for f in arrow], schema=arrow)
@@ -46,7 +54,7 @@ def map_columns(df: DataFrame, schema: str, start: Callable[[], Callable[..., It
     return df.mapInArrow(run, fields)
 
 
-def in_portions(texts: list[str | None], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def in_portions(texts: list[str | None], chars: int = 500_000) -> Iterator[tuple[int, int]]:
     """Index ranges of ``texts`` that hold about ``chars`` characters each, whole texts only."""
     begin = size = 0
     for i, text in enumerate(texts):

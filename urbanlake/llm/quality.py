@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.common import map_columns
+from urbanlake.llm.common import map_columns, small_batches
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
@@ -184,7 +184,7 @@ def keep_good(docs: DataFrame, model: TreeModel, min_words: int = 50, max_repeat
     at = docs.columns.index("text")
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             stats = np.array([text_statistics(t) for t in batch.column(at).to_pylist()], dtype=np.int64).reshape(-1, len(STATISTICS) + 1)
             good = ~_base_failed(stats, min_words, max_repeat_pct) & (model.probability(_features(stats)) <= max_low)
             yield batch.filter(pa.array(good))

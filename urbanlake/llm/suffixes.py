@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.common import in_portions, map_columns, texts_of, written
+from urbanlake.llm.common import in_portions, map_columns, small_batches, texts_of, written
 from urbanlake.llm.words import mixed
 
 #: How many successive positions a ranked string stands for, round by round.
@@ -209,7 +209,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     names, at = docs.columns, docs.columns.index("text")
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             *columns, begins, ends = batch.columns
             spans = zip(columns[at].to_pylist(), begins.to_pylist(), ends.to_pylist())
             kept = [cut_spans(t.encode(), a, b)[0].decode(errors="ignore") if t and a else t for t, a, b in spans]

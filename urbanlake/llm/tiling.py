@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.common import in_portions, map_columns
+from urbanlake.llm.common import in_portions, map_columns, small_batches
 from urbanlake.llm.words import ALPHANUMERIC, run_hashes, word_hashes
 
 
@@ -133,7 +133,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float =
         index = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches, index=index):
-            for batch in batches:
+            for batch in small_batches(batches):
                 texts = batch.column(at).to_pylist()
                 clean = np.ones(len(texts), bool)
                 for a, b in in_portions(texts):
