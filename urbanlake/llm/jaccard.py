@@ -13,7 +13,7 @@ from urbanlake.llm.components import components
 from urbanlake.llm.words import mixed, run_hashes, word_hashes
 
 #: Shingles whose hash lies in this share of all hashes are indexed.
-INDEXED_SHARE = 0.25
+INDEXED_SHARE = 0.3
 #: 64-bit words of a row of the token-group matrix; shingles share its 1,024 columns by hash.
 _WORDS = 16
 _BOUND = np.uint64(int(INDEXED_SHARE * 2**64))
@@ -141,8 +141,9 @@ def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
     rows = sets.select("set_id", "n", "group", F.explode("prefix").alias("token"))
     open_tokens = rows.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
     rows = rows.join(open_tokens, "token")
-    other = rows.select("token", F.col("group").alias("g")).distinct()
-    queries = rows.join(other, "token").where("group < g").select("set_id", "g").distinct()
+    other = rows.groupBy("token", F.col("group").alias("g")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
+    queries = rows.join(other, "token").where((F.col("group") < F.col("g")) & fits).select("set_id", "g").distinct()
     held = F.explode_outer(F.filter("shared", lambda t: (t >= 0) & (t < F.lit(int(_BOUND))))).alias("token")
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(token, 4), 64L) as int))")
     words = [f"w{i}" for i in range(_WORDS)]
@@ -152,9 +153,9 @@ def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
     outside = reduce(Column.__add__, (F.bit_count(F.col(w).bitwiseAND(F.bitwise_not(F.col(f"g_{w}")))) for w in words))
     lacking = F.col("low") - F.col("held") + outside
     opened = queries.join(marks.drop("group"), "set_id").join(matrix, "g").where(lacking <= F.col("n") - _needed(F.col("n"), percent)).select("set_id", "g")
-    members = rows.select("token", F.col("group").alias("g"), F.col("set_id").alias("b"), F.col("n").alias("b_n"))
-    pairs = rows.join(opened, "set_id").join(members, ["token", "g"]).where(_sizes_fit("n", "b_n", percent))
-    return pairs.select(F.col("set_id").alias("a"), "b").distinct()
+    members = sets.select(F.col("group").alias("g"), F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("prefix").alias("b_prefix"))
+    pairs = opened.join(sets.select("set_id", "n", "prefix"), "set_id").join(members, "g")
+    return pairs.where(_sizes_fit("n", "b_n", percent) & F.arrays_overlap("prefix", "b_prefix")).select(F.col("set_id").alias("a"), "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, central_rounds: int = 2) -> DataFrame:
