@@ -3,6 +3,7 @@ stay inside the JVM."""
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
@@ -50,6 +51,31 @@ def test_stream_equals_batch_after_restart(spark, data_dir, scratch):
     assert rows_of_spark(handler.freshness(queries.AS_OF)) == rows_of_spark(queries.freshness_age(spark, root))
 
 
+@pytest.mark.parametrize("broken", ["_update_derived", "_update_mart", "_update_live"])
+def test_batch_replayed_after_a_crash_updates_every_table(spark, scratch, monkeypatch, broken):
+    """A correction moves a reading to another day; the job dies after silver has changed."""
+
+    def bronze(observed, ingested, value):  # made up for the test
+        rows = [(i, "bike-share", 7, str(value), at, at, None, ingested, None, None) for i, at in observed.items()]
+        return spark.createDataFrame(rows, schemas.BRONZE)
+
+    first = bronze({1: "2026-06-01T10:00:00Z", 2: "2026-06-01T10:30:00Z"}, "2026-06-03T00:00:00Z", 4)
+    second = bronze({2: "2026-06-02T08:00:00Z"}, "2026-06-04T00:00:00Z", 6)
+    handler = SJ.ObservationStream(spark, SJ.StreamPaths(f"{scratch}/stream"))
+    handler(first, 0)
+    with monkeypatch.context() as m:
+        m.setattr(SJ.ObservationStream, broken, lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            handler(second, 1)
+    handler(second, 1)
+    silver = LH.compact(first.union(second))
+    assert rows_of_spark(handler.silver()) == rows_of_spark(silver)
+    assert rows_of_spark(handler.mart()) == rows_of_spark(LH.hourly_availability(LH.stage_observations(LH.bike_observations(silver))))
+    assert handler.report().first()["rows"] == 2
+    live = spark.read.schema(SJ.LIVE_SCHEMA).parquet(handler.paths.live).collect()
+    assert [(r.observation_id, r.numeric_result) for r in live] == [(2, 6.0)]
+
+
 def test_upsert_equals_rebuild_and_is_idempotent(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     bronze = queries.bronze(spark, root)
