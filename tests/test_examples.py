@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urbanlake import schemas
+from urbanlake.operators import activity as A
 from urbanlake.operators import backfill as BF
 from urbanlake.operators import catalog as C
 from urbanlake.operators import geo as G
@@ -268,6 +269,9 @@ def test_centroids_any_depth(spark):
         ("traffic", "traffic/2026-08-01/page-1", 3, "d", "Point", "[]", {}),
         ("traffic", "traffic/2026-08-01/page-1", 4, "e", None, None, {}),
         ("traffic", "traffic/2026-08-01/page-1", 5, "f", "MultiPolygon", "[[[[1,1],[3,3]]],[[[5,5],[7,7]]]]", {}),
+        ("traffic", "traffic/2026-08-01/page-1", 6, "g", "GeometryCollection", "[[[[[[1, 2], [3, 4, 9]]]]], [[5e0, 6]]]", {}),
+        ("traffic", "traffic/2026-08-01/page-1", 7, "h", "Point", '["[1,2]", 3]', {}),
+        ("traffic", "traffic/2026-08-01/page-1", 8, "i", "Point", "[[1, 2], [3", {}),
     ])
     c = {r.position: r for r in G.feature_centroids(f).collect()}
     assert round(c[0].longitude, 6) == 10.1 and round(c[0].latitude, 6) == 53.4
@@ -275,6 +279,8 @@ def test_centroids_any_depth(spark):
     assert (c[2].longitude, c[2].latitude) == (10.0, 53.5)
     assert c[3].vertices == 0 and c[3].longitude is None and c[4].vertices == 0
     assert (c[5].longitude, c[5].vertices) == (4.0, 4)
+    assert (c[6].longitude, c[6].latitude, c[6].vertices) == (3.0, 4.0, 3)
+    assert c[7].vertices == 0 and c[8].vertices == 0
 
 
 def test_traffic_and_transit_normalisers(spark):
@@ -362,3 +368,24 @@ def test_layers_document_survives_an_empty_previous_one(spark):
     for given, want in ((None, ("new", 1.0)), (previous.limit(0), ("new", 1.0)), (previous, ("kept", 5.0))):
         doc = SV.layers_document(layers, given, "new", {"factor": 1.0}).first()
         assert (doc.provenance, doc.emissionsModel.factor, doc.counts.traffic) == (*want, 1)
+
+
+# ---- activity -------------------------------------------------------------------------------
+
+
+def test_turnover_counts_changes_between_readings(spark):
+    at = lambda h, m: f"2026-06-01T{h:02}:{m:02}:00Z"
+    values = [(1, 5, at(9, 0)), (2, 3, at(9, 10)), (3, 4, at(9, 50)), (4, 1, "2026-06-03T07:00:00Z")]
+    rows = [(i, "bike-share", 7, str(v), t, t, None, "2026-06-04T00:00:00Z") for i, v, t in values]
+    staged = LH.stage_observations(LH.bike_observations(LH.compact(bronze_df(spark, rows))))
+    got = A.station_turnover(staged).orderBy("hour").collect()
+    assert [(r.taken, r.returned, r.readings, r.closing_bikes) for r in got] == [(2, 1, 3, 4), (3, 0, 1, 1)]
+
+
+def test_status_holds_until_the_next_reading(spark):
+    values = [(1, '"Free "', "2026-06-01T18:00:00Z"), (2, '"free"', "2026-06-01T21:00:00Z"), (3, '""', "2026-06-03T06:00:00Z")]
+    rows = [(i, "ev-charging", 7, v, t, t, None, "2026-06-04T00:00:00Z") for i, v, t in values + [(4, '"x"', "2026-06-03T12:00:00Z")]]
+    got = A.status_durations(LH.compact(bronze_df(spark, rows))).orderBy("day", "status").collect()
+    assert [(r.day.day, r.status, r.seconds / 3600, r.share) for r in got] == [
+        (1, "free", 6, 1), (2, "free", 24, 1), (3, "free", 6, 0.5), (3, "unknown", 6, 0.5)
+    ]

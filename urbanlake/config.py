@@ -7,6 +7,8 @@ from __future__ import annotations
 
 # Source id of the bike-share feed, the one whose readings are available bikes.
 BIKE_SOURCE = "bike-share"
+CHARGING_SOURCE = "ev-charging"
+COUNTER_SOURCES = ("motor-traffic", "cycle-counters")
 
 # Station status thresholds: older than this many minutes is stale, at most LOW_BIKES is low.
 STALE_MINUTES = 180

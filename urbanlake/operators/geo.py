@@ -1,7 +1,7 @@
 """Map layers: feature centroids, traffic notices, transit stops, viewports, clusters, GeoJSON.
 
-Coordinates arrive as JSON text of depth 1 to 4. Each depth is parsed with ``from_json``
-(a wrong depth yields null) and flattened to a list of vertices, so no Python runs per row.
+Coordinates arrive as JSON text of any depth. One pattern finds the lists that start with two
+numbers, so each text is read once and no Python runs per row.
 """
 
 from __future__ import annotations
@@ -15,32 +15,18 @@ from pyspark.sql import types as T
 from urbanlake import config
 from urbanlake.functions import exprs as X
 
-_D = T.DoubleType()
-_DEPTH = {
-    1: T.ArrayType(_D),
-    2: T.ArrayType(T.ArrayType(_D)),
-    3: T.ArrayType(T.ArrayType(T.ArrayType(_D))),
-    4: T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(_D)))),
-}
-
-
-def _is_vertex(v: Column) -> Column:
-    return (F.size(v) >= 2) & F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull()
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+#: A JSON list that starts with two numbers, with what follows them (an altitude, say).
+_VERTEX = rf"\[\s*{_NUMBER}\s*,\s*{_NUMBER}\s*(?=[,\]])(?:[^\[\]]++|\[[^\[\]]*+\])*+\]"
+_JSON_TEXT = r'"(?:[^"\\]|\\.)*+"'
 
 
 def vertices(coords: Column) -> Column:
-    """All ``[lon, lat, ...]`` vertices of a coordinates text at any depth, in order."""
-    d1 = F.from_json(coords, _DEPTH[1])
-    d2 = F.from_json(coords, _DEPTH[2])
-    d3 = F.from_json(coords, _DEPTH[3])
-    d4 = F.from_json(coords, _DEPTH[4])
-    as_vertex_list = F.coalesce(
-        F.when(d1.isNotNull() & _is_vertex(d1), F.array(d1)),
-        F.when(d2.isNotNull() & F.forall(d2, lambda v: v.isNotNull()), d2),
-        F.when(d3.isNotNull() & F.forall(d3, lambda v: v.isNotNull()), F.flatten(d3)),
-        F.when(d4.isNotNull() & F.forall(d4, lambda v: v.isNotNull()), F.flatten(F.flatten(d4))),
-    )
-    return F.filter(F.coalesce(as_vertex_list, F.array().cast(_DEPTH[2])), _is_vertex)
+    """The ``[lon, lat]`` of every vertex in a coordinates text at any depth, in order; none if
+    the text is null or not JSON."""
+    bare = F.when(F.get_json_object(coords, "$").isNotNull(), F.regexp_replace(coords, _JSON_TEXT, '""'))
+    found = F.coalesce(F.regexp_extract_all(bare, F.lit(_VERTEX), F.lit(0)), F.array().cast("array<string>"))
+    return F.transform(found, lambda v: F.transform(F.slice(F.split(F.regexp_replace(v, r"[\[\]\s]", ""), ","), 1, 2), lambda x: x.cast("double")))
 
 
 def centroid_columns(coords: Column) -> tuple[Column, Column, Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from urbanlake import config
 from urbanlake.functions import exprs as X
+from urbanlake.operators import activity as A
 from urbanlake.operators import backfill as BF
 from urbanlake.operators import catalog as C
 from urbanlake.operators import geo as G
@@ -271,6 +272,21 @@ def station_drift_forecasts(spark, root):
     return SE.drift_forecast(SE.channel_series(mart(spark, root)), ["datastream_id"])
 
 
+# ---- activity -------------------------------------------------------------------------------
+
+
+def charge_point_utilisation(spark, root):
+    return A.status_durations(silver(spark, root))
+
+
+def counter_hourly_volume(spark, root):
+    return A.counted_volumes(silver(spark, root), Tables(spark, root).sources)
+
+
+def station_turnover(spark, root):
+    return A.station_turnover(staged(spark, root))
+
+
 # ---- map layers -----------------------------------------------------------------------------
 
 

@@ -279,7 +279,40 @@ WHERE p.overwrite OR NOT EXISTS (
   WHERE NOT f.truncated AND f.datastream_id = p.datastream_id AND f.source = p.source
     AND f.window_start <= p.window_start AND f.window_end >= p.window_end)"""
 
+CHARGE_POINT_UTILISATION_SQL = f"""
+WITH one AS (
+  SELECT datastream_id, CAST(observed_at AS TIMESTAMP) AS b, coalesce(nullif(lower(trim(result)), ''), 'unknown') AS status
+  FROM ({COMPACT_SILVER_SQL}) WHERE source = 'ev-charging' AND observed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY datastream_id, observed_at ORDER BY observation_id DESC NULLS LAST) = 1),
+held AS (SELECT *, lead(b) OVER (PARTITION BY datastream_id ORDER BY b) AS e FROM one),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', b)::TIMESTAMP, e, INTERVAL 1 DAY)) AS d FROM held WHERE e IS NOT NULL),
+spent AS (
+  SELECT datastream_id, CAST(d AS DATE) AS day, status, sum(epoch_us(least(e, d + INTERVAL 1 DAY)) - epoch_us(greatest(b, d))) AS us
+  FROM days GROUP BY ALL HAVING us > 0)
+SELECT datastream_id, day, status, us / 1e6 AS seconds, us / sum(us) OVER (PARTITION BY datastream_id, day) AS share FROM spent"""
+
+COUNTER_HOURLY_VOLUME_SQL = f"""
+WITH one AS (
+  SELECT * FROM ({COMPACT_SILVER_SQL})
+  WHERE source IN ('motor-traffic', 'cycle-counters') AND observed_at IS NOT NULL AND numeric_result IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, datastream_id, observed_at ORDER BY received_at DESC NULLS LAST, observation_id DESC NULLS LAST) = 1)
+SELECT source, datastream_id, date_trunc('hour', observed_at) AS hour, sum(numeric_result) AS volume, count(*) AS intervals,
+  CAST(60 AS DOUBLE) / any_value(cadence_minutes) AS expected_intervals
+FROM one LEFT JOIN sources ON source_id = source GROUP BY 1, 2, 3"""
+
+STATION_TURNOVER_SQL = f"""
+WITH moved AS (
+  SELECT *, available_bikes - lag(available_bikes) OVER (PARTITION BY datastream_id ORDER BY observed_at, observation_id) AS change
+  FROM ({STAGED_BIKE_OBSERVATIONS_SQL}) WHERE observed_at IS NOT NULL)
+SELECT datastream_id, observed_hour AS hour, CAST(coalesce(sum(greatest(-change, 0)), 0) AS BIGINT) AS taken,
+  CAST(coalesce(sum(greatest(change, 0)), 0) AS BIGINT) AS returned, count(*) AS readings,
+  last(available_bikes ORDER BY observed_at, observation_id) AS closing_bikes
+FROM moved GROUP BY 1, 2"""
+
 ALL = {
+    "charge_point_utilisation": CHARGE_POINT_UTILISATION_SQL,
+    "counter_hourly_volume": COUNTER_HOURLY_VOLUME_SQL,
+    "station_turnover": STATION_TURNOVER_SQL,
     "bronze_scan": BRONZE_SCAN_SQL,
     "typed_observations": TYPED_OBSERVATIONS_SQL,
     "compact_silver": COMPACT_SILVER_SQL,
