@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +12,10 @@ from urbanlake.llm.words import mixed, run_hashes, word_hashes
 
 #: Shingles whose hash lies in this share of all hashes are indexed.
 INDEXED_SHARE = 0.3
-#: 64-bit words of a row of the token-group matrix; shingles share its 1,024 columns by hash.
-_WORDS = 16
+#: Columns of the token-group matrix; shingles share them by hash.
+_COLUMNS = 1024
+#: Sets compared at once with as many others.
+_GROUP_SIZE = 512
 _BOUND = np.uint64(int(INDEXED_SHARE * 2**64))
 
 
@@ -41,9 +41,9 @@ def _needed(n: Column, percent: int) -> Column:
 
 
 def indexed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document: ``set_id`` (equal for equal shingle sets), size ``n``, the number ``low``
-    of its shingles below the hash bound, and those shingles, or more where a set has so few that
-    ``n`` less the needed ones plus one would not be reached."""
+    """For each document: ``set_id`` (equal for equal shingle sets), size ``n``, and its
+    shingles below the hash bound, or more where a set has so few that ``n`` less the needed ones
+    plus one would not be reached."""
 
     def start():
         def work(ids, texts):
@@ -55,33 +55,58 @@ def indexed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "doc_id": ids[a:b],
                     "set_id": [int(mixed(s + np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
                     "n": [len(s) for s in sets],
-                    "low": low,
                     "tokens": [s[: max(k, p)].astype(np.int64) for s, k, p in zip(sets, low, least)],
                 }
 
         return work
 
-    return map_columns(docs.select("doc_id", "text"), "doc_id long, set_id long, n long, low long, tokens array<long>", start)
+    return map_columns(docs.select("doc_id", "text"), "doc_id long, set_id long, n long, tokens array<long>", start)
 
 
-def shared_tokens(sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
-    """For each set that can have a partner: its indexed shingles that other documents have too,
-    rarest first, and in ``prefix`` those of them of which a partner must have at least one.
+def possible_sets(sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``homes`` whose sets can have a partner.
 
-    Order all shingles by frequency. Similar sets share a shingle among the first
-    ``n - needed + 1`` of either. Shingles of one document only come first and lead to nobody, so
-    a set with that many of them is out.
+    A set is out if it has more indexed shingles that no other set has than a similar one may lack.
     """
-    rows = sets.select("set_id", F.explode("tokens").alias("token"))
-    counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    common = rows.join(counts, "token").groupBy("set_id")
-    own = common.agg(F.array_sort(F.collect_set(F.struct("often", "token"))).alias("shared")).join(homes.drop("doc_id"), "set_id")
-    room = F.col("n") - _needed(F.col("n"), percent) + 1 - F.col("indexed") + F.size("shared")
-    return (
-        own.withColumn("room", F.least(room, F.size("shared")).cast("int"))
-        .where("room > 0")
-        .select("set_id", "n", "low", F.col("shared.token").alias("shared"), F.slice("shared.token", F.lit(1), F.col("room")).alias("prefix"), F.aggregate("shared.often", F.lit(0).cast("long"), lambda s, x: s + x).alias("weight"))
-    )
+    rows = sets.where("n > 0 and doc_id is not null").select("set_id", F.explode("tokens").alias("token"))
+    met = rows.groupBy("token").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x < y").select("token")
+    common = rows.join(met, "token").groupBy("set_id").agg(F.count(F.lit(1)).alias("common"))
+    alone = F.col("indexed") - F.col("common") / F.col("copies")
+    return homes.join(common, "set_id").where(alone <= F.col("n") - _needed(F.col("n"), percent)).select("set_id", "doc_id", "n")
+
+
+def whole_sets(docs: DataFrame, possible: DataFrame, width: int) -> DataFrame:
+    """All shingles of the ``possible`` sets, and in ``marks`` their row of the token matrix as bits."""
+    texts = texts_of(docs, possible).join(possible, "doc_id").select("set_id", "text")
+
+    def start():
+        def work(ids, texts):
+            for a, b in in_portions(texts):
+                sets = shingle_sets(texts[a:b], width)
+                marks = np.zeros((len(sets), _COLUMNS), bool)
+                for row, tokens in zip(marks, sets):
+                    row[tokens % np.uint64(_COLUMNS)] = True
+                yield {"set_id": ids[a:b], "n": [len(s) for s in sets], "tokens": [s.astype(np.int64) for s in sets], "marks": [m.tobytes() for m in np.packbits(marks, axis=1)]}
+
+        return work
+
+    return map_columns(texts, "set_id long, n long, tokens array<long>, marks binary", start)
+
+
+def prefixes(whole: DataFrame, percent: int) -> DataFrame:
+    """For each set that can have a partner, the shingles of which a partner must have at least one.
+
+    Order all shingles by frequency, rarest first, without those of one set only. The first one
+    that two similar sets share has at least the needed number less one behind it in either.
+    """
+    rows = whole.select("set_id", "n", F.explode("tokens").alias("token"))
+    seen = [F.count(F.lit(1)).alias("often"), F.min("set_id").alias("x"), F.max("set_id").alias("y")]
+    counts = rows.groupBy("token").agg(*seen).where("x < y").select("token", "often")
+    shared = F.array_sort(F.collect_set(F.struct("often", "token"))).alias("shared")
+    own = rows.join(counts, "token").groupBy("set_id", "n").agg(shared)
+    own = own.withColumn("room", (F.size("shared") - _needed(F.col("n"), percent) + 1).cast("int")).where("room > 0")
+    prefix = F.slice("shared.token", F.lit(1), F.col("room")).alias("prefix")
+    return own.select("set_id", prefix).join(whole.select("set_id", "n", "marks").dropDuplicates(["set_id"]), "set_id")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, homes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -111,80 +136,109 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, homes: DataFrame, width: in
     return map_columns(rows, "a long, b long", start)
 
 
-def _with_groups(sets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    if groups is None:
-        return sets.withColumn("group", F.col("set_id"))
-    return sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("label", "set_id")).drop("label")
+def _with_classes(sets: DataFrame, classes: DataFrame | None) -> DataFrame:
+    if classes is None:
+        return sets.withColumn("class", F.col("set_id"))
+    return sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("label", "set_id")).drop("label")
+
 
+def _open_members(n: np.ndarray, marks: np.ndarray, other_n: np.ndarray, other_marks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which query sets (rows) can be similar to which members of a group, and which of these surely look so.
 
-def _sizes_fit(a: str, b: str, percent: int) -> Column:
-    return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
+    A mark that the other side lacks is at least one shingle outside it. The group's union of
+    marks rules out queries first; only for the others is the group opened.
+    """
+    union = np.bitwise_or.reduce(other_marks, axis=0)
+    queries = np.flatnonzero(np.bitwise_count(marks & ~union).sum(axis=1, dtype=np.int64) <= n - -(-n * percent // 100))
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))]
+    held, other_held = (np.bitwise_count(m).sum(axis=1, dtype=np.int64) for m in (marks, other_marks))
+    for q in np.array_split(queries, -(-len(queries) // 64) or 1):
+        both = np.bitwise_count(marks[q, None] & other_marks[None]).sum(axis=2, dtype=np.int64)
+        needed = -(-percent * (n[q, None] + other_n) // (100 + percent))
+        lacks, other_lacks = held[q, None] - both, other_held - both
+        i, j = np.nonzero((lacks <= n[q, None] - needed) & (other_lacks <= other_n - needed))
+        free = 1 - other_held[j] / _COLUMNS
+        found.append((q[i], j, lacks[i, j] <= (n[q[i]] - needed[i, j]) * free))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def candidate_pairs(sets: DataFrame, percent: int, one_each: bool) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets in different classes that the token-group matrix cannot rule out.
+
+    Sets with a common prefix shingle form groups of bounded size; each group is compared with
+    itself and with the other groups of that shingle, every two groups in a task of their own.
+    With ``one_each``, a set gets one partner only, the same for as many sets as possible.
+    """
+    rows = sets.select("set_id", "n", "class", "marks", F.explode("prefix").alias("token"))
+    parts = F.ceil(F.count(F.lit(1)) / _GROUP_SIZE).cast("int").alias("parts")
+    tokens = rows.groupBy("token").agg(parts, F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("token", "parts")
+    dealt = rows.join(tokens, "token").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    lists = [F.collect_list(c).alias(c) for c in ("set_id", "n", "class", "part", "marks")]
+    met = dealt.groupBy("token", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")).agg(*lists)
 
+    def start():
+        def work(low, high, *columns):
+            a, b, unsure = [], [], []
+            for first, last, ids, n, classes, part, marks in zip(low, high, *columns):
+                ids, n, classes, part = (np.array(c, np.int64) for c in (ids, n, classes, part))
+                marks = np.frombuffer(b"".join(marks), np.uint64).reshape(len(ids), -1)
+                for x, y in {(first, last), (last, first)}:
+                    x, y = np.flatnonzero(part == x), np.flatnonzero(part == y)
+                    if not len(x) or not len(y):
+                        continue
+                    i, j, sure = _open_members(n[x], marks[x], n[y], marks[y], percent)
+                    i, j = x[i], y[j]
+                    apart = classes[i] != classes[j]
+                    if not one_each:
+                        apart &= ids[i] < ids[j]
+                    i, j, sure = i[apart], j[apart], sure[apart]
+                    if one_each:
+                        order = np.lexsort((ids[j], ~sure, i))
+                        order = order[np.unique(i[order], return_index=True)[1]]
+                        i, j, sure = i[order], j[order], sure[order]
+                    a.append(ids[i])
+                    b.append(ids[j])
+                    unsure.append(~sure)
+            if a:
+                yield {"a": np.concatenate(a), "b": np.concatenate(b), "unsure": np.concatenate(unsure)}
 
-def _central_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """One pair at most for each set: with the most central set of another group that shares most of its prefix."""
-    rows = sets.select("set_id", "n", "group", "weight", F.explode("prefix").alias("token"))
-    centre = F.max(F.struct("weight", "set_id", "n", "group")).alias("centre")
-    centres = rows.groupBy("token").agg(centre, F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token", "centre.set_id", "centre.n", "centre.group").toDF("token", "b", "b_n", "b_group")
-    met = rows.join(centres, "token").where((F.col("group") != F.col("b_group")) & _sizes_fit("n", "b_n", percent))
-    often = met.groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("hits"))
-    return often.groupBy("a").agg(F.max(F.struct("hits", "b")).alias("best")).select("a", "best.b")
+        return work
 
+    pairs = map_columns(met.drop("token"), "a long, b long, unsure boolean", start)
+    if one_each:
+        return pairs.groupBy("a").agg(F.min(F.struct("unsure", "b")).alias("best")).select("a", "best.b")
+    return pairs.select("a", "b").distinct()
 
-def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs between groups that can still be similar.
 
-    The matrix marks, for each group, the union of its members' indexed shingles. A query set
-    opens a group only if few enough of its shingles are surely outside the union: those that no
-    other document has, and at least one for each of its marks that the group lacks.
-    """
-    rows = sets.select("set_id", "n", "group", F.explode("prefix").alias("token"))
-    open_tokens = rows.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    rows = rows.join(open_tokens, "token")
-    other = rows.groupBy("token", F.col("group").alias("g")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
-    queries = rows.join(other, "token").where((F.col("group") < F.col("g")) & fits).select("set_id", "g").distinct()
-    held = F.explode_outer(F.filter("shared", lambda t: (t >= 0) & (t < F.lit(int(_BOUND))))).alias("token")
-    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(token, 4), 64L) as int))")
-    words = [f"w{i}" for i in range(_WORDS)]
-    filled = [F.bit_or(F.when(F.pmod("token", F.lit(_WORDS)) == i, bit).otherwise(0)).alias(w) for i, w in enumerate(words)]
-    marks = written(sets.sparkSession, sets.select("set_id", "group", "n", "low", held).groupBy("set_id", "group", "n", "low").agg(F.count("token").alias("held"), *filled), "token_marks")
-    matrix = marks.groupBy(F.col("group").alias("g")).agg(*(F.bit_or(w).alias(f"g_{w}") for w in words))
-    outside = reduce(Column.__add__, (F.bit_count(F.col(w).bitwiseAND(F.bitwise_not(F.col(f"g_{w}")))) for w in words))
-    lacking = F.col("low") - F.col("held") + outside
-    opened = queries.join(marks.drop("group"), "set_id").join(matrix, "g").where(lacking <= F.col("n") - _needed(F.col("n"), percent)).select("set_id", "g")
-    members = sets.select(F.col("group").alias("g"), F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("prefix").alias("b_prefix"))
-    pairs = opened.join(sets.select("set_id", "n", "prefix"), "set_id").join(members, "g")
-    return pairs.where(_sizes_fit("n", "b_n", percent) & F.arrays_overlap("prefix", "b_prefix")).select(F.col("set_id").alias("a"), "b")
-
-
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, central_rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, joining_rounds: int = 2) -> DataFrame:
     """Every document's class of near duplicates: ``doc_id``, ``n_shingles``, ``component_id``.
 
     Documents are linked when the Jaccard similarity of their sets of ``width``-word shingles is
     at least ``percent`` per cent; ``component_id`` is the smallest ``doc_id`` reachable by links.
-    Equal sets are one from the start. First each set is compared with the most central one it
-    may be similar to, which joins most copies into groups without comparing all pairs; then
-    every pair between groups that the token-group matrix cannot rule out is compared. Each link
-    is checked on the whole texts, and none between groups is left out.
+    Equal sets are one from the start. First each set is compared with one that it may be similar
+    to, which joins most copies into classes without comparing all pairs; then every pair between
+    classes that the token-group matrix cannot rule out is compared. Each link is checked on the
+    whole texts, and none between classes is left out.
 
     Null and empty texts have no shingles and are alone. ``doc_id`` names a text: repeated rows
     share a class. Rows without id are classed, but never name a class.
     """
     spark = docs.sparkSession
     sets = written(spark, indexed_sets(docs, width, percent), "shingle_sets")
-    sized = [F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("low").alias("low"), F.first(F.size("tokens")).alias("indexed")]
+    sized = [F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first(F.size("tokens")).alias("indexed"), F.count(F.lit(1)).alias("copies")]
     homes = written(spark, sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(*sized), "set_homes")
-    shared = written(spark, shared_tokens(sets.where("n > 0"), homes, percent), "shared_tokens")
-    links, groups = None, None
-    for turn in range(central_rounds + 1):
-        find = _central_pairs if turn < central_rounds else _open_groups
-        found = written(spark, similar_pairs(docs, find(_with_groups(shared, groups), percent), homes, width, percent), "similar_pairs")
+    possible = written(spark, possible_sets(sets, homes, percent), "possible_sets")
+    compared = written(spark, prefixes(written(spark, whole_sets(docs, possible, width), "whole_sets"), percent), "prefixes")
+    links, classes = None, None
+    for turn in range(joining_rounds + 1):
+        pairs = candidate_pairs(_with_classes(compared, classes), percent, one_each=turn < joining_rounds)
+        found = written(spark, similar_pairs(docs, pairs, homes, width, percent), "similar_pairs")
         links = found if links is None else links.union(found)
-        groups = components(links)
-    classes = _with_groups(homes.select("set_id", "doc_id"), groups)
-    first = classes.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = classes.join(first, "group").select("set_id", "component_id")
+        classes = components(links)
+    classed = _with_classes(homes.select("set_id", "doc_id"), classes)
+    first = classed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    named = classed.join(first, "class").select("set_id", "component_id")
     own = F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
     return sets.select("doc_id", "set_id", "n").join(named, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"))
 
