@@ -2,8 +2,11 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
+import corpus_pipeline
 from urbanlake.llm.common import read_corpus
-from urbanlake.llm.suffixes import removed_repeats, without_repeats
+from urbanlake.llm.suffixes import removed_repeats, widths, without_repeats
 
 
 def slow_removal(rows, length):
@@ -49,3 +52,30 @@ def test_odd_rows(odd_documents, no_documents):
     got = {r.doc_id: (r.n_bytes, r.n_removed) for r in removed_repeats(odd_documents).collect()}
     assert got[1] == (0, 0) and got[8] == (15_000, 15_000) and got[9] == (5_000, 5_000) and got[None] == (1, 0)
     assert removed_repeats(no_documents).count() == 0 and without_repeats(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("length", [63, 160, 250, 700])
+def test_other_lengths(spark, length):
+    random.seed(length)
+    noise = lambda n: "".join(random.choices("abcdé \n", k=n))
+    passages = [noise(length + i % 3) for i in range(30)]
+    rows = list(enumerate([noise(i * 7) + p + noise(400) for i, p in enumerate(passages)] + [noise(90) + p + noise(i) for i, p in enumerate(passages)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(tuple(r) for r in removed_repeats(docs, length).collect()) == slow_removal(rows, length)
+
+
+def test_lengths_that_windows_cannot_serve():
+    for length in (62, 993):
+        with pytest.raises(ValueError):
+            widths(length)
+
+
+def test_the_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    random.seed(8)
+    words = lambda n, k=5: " ".join("".join(random.choices("abcdefghijkl", k=k)) for _ in range(n))
+    long, short, few = words(51), words(51, 3), words(40)
+    around = [(f"{words(80)} {i}", f"{i} {words(80)}") for i in range(6)]
+    texts = [a + p + b for p, (a, b) in zip([long, long, short, short, few, few], around)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [left[i] for i in range(6)] == [a + b for a, b in around[:4]] + texts[4:]

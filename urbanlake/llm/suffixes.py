@@ -3,13 +3,14 @@
 A suffix array sorts all positions by the text that follows them. To find strings of L bytes that
 occur twice, positions need ranks only up to L bytes, and those whose shorter prefix is unique
 need none. Here a window picks positions by their content, so equal texts pick equal positions,
-and each round ranks longer strings: L - 255, L - 15 and L bytes. A rank is the string's hash, so
+and each round ranks longer strings: with windows of 256, L - 255, L - 15 and L bytes. A rank is the string's hash, so
 a round needs no ranks of other positions; Spark brings equal ranks together.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from urbanlake.llm.common import in_portions, map_columns, small_batches, texts_of, written
 from urbanlake.llm.words import mixed
 
-#: How many successive positions a ranked string stands for, round by round.
-WIDTHS = (256, 16, 1)
 #: The content that decides which position a window picks.
 _PICKED_BY = 32
+#: The longest substring that hashes tell apart.
+_LONGEST = 1_023
 _PLACE = np.uint64((1 << 28) - 1)
 _BYTES = mixed(np.arange(257, 513, dtype=np.uint64))
 _BASE = 0xD1342543DE82EF95
@@ -58,6 +59,18 @@ class Strings:
         return mixed((self._sums[length:] - self._sums[:-length]) * self._inverse[: self.size + 1 - length])
 
 
+def widths(length: int) -> tuple[int, int, int]:
+    """How many successive positions a ranked string stands for, round by round.
+
+    The first is the window, at most 256. All that it reads must lie within ``length`` bytes, else
+    equal strings could pick different positions.
+    """
+    fitting = [w for w in (256, 128, 64, 32) if w + _PICKED_BY - 1 <= length <= _LONGEST + 1 - w]
+    if not fitting:
+        raise ValueError(f"length must be from {32 + _PICKED_BY - 1} to {_LONGEST + 1 - 32} bytes, not {length}")
+    return fitting[0], 16, 1
+
+
 def _node_ranks(strings: Strings, at: np.ndarray, width: int, length: int, begin: np.ndarray | int, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of what the strings at ``at`` to ``at + width - 1`` have in common, and of all they cover.
 
@@ -73,7 +86,7 @@ def _node_ranks(strings: Strings, at: np.ndarray, width: int, length: int, begin
 def picked_positions(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     """The positions that windows pick in each text, ranked: ``text`` (its index), ``at`` (the first
     position it may stand for), ``lo`` and ``hi`` (those it stands for here), ``core`` and ``cover``."""
-    width, raw = WIDTHS[0], b"".join(texts)
+    width, raw = widths(length)[0], b"".join(texts)
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     ends = np.cumsum(sizes)
     begins = ends - sizes
@@ -147,16 +160,16 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     elsewhere, all are repeated. If what they have in common occurs nowhere else, none is. Otherwise
     they are split for the next round; of rows that cover equal text, one goes on for all.
     """
-    spark, spans, nodes = docs.sparkSession, [], None
-    for turn, width in enumerate(WIDTHS):
-        ranked = _first_ranks(docs, length) if turn == 0 else _next_ranks(docs, nodes, WIDTHS[turn - 1], width, length)
+    spark, spans, nodes, before = docs.sparkSession, [], None, None
+    for width in widths(length):
+        ranked = _first_ranks(docs, length) if nodes is None else _next_ranks(docs, nodes, before, width, length)
         ranked = written(spark, ranked, "suffix_ranks")
         kinds = ranked.groupBy("core", "cover").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "lo", "hi")).alias("node"))
         again = ranked.join(kinds.where("n > 1").select("core", "cover"), ["core", "cover"])
         spans.append(written(spark, again.select("doc_id", F.greatest("at", F.lit(0)).alias("begin"), (F.col("at") + (width - 1 + length)).alias("end")), "repeated_spans"))
         if width > 1:
             mixed_cores = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("covers")).where("covers > 1").select("core")
-            nodes = written(spark, kinds.join(mixed_cores, "core").select("node.*"), "suffix_nodes")
+            nodes, before = written(spark, kinds.join(mixed_cores, "core").select("node.*"), "suffix_nodes"), width
     return reduce(DataFrame.unionAll, spans)
 
 
@@ -167,14 +180,21 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     return docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
 
 
-def cut_spans(raw: bytes, begins: list[int] | None, ends: list[int] | None) -> tuple[bytes, int]:
-    """``raw`` without the spans, and the number of separate runs that were removed."""
+def cut_spans(raw: bytes, begins: list[int] | None, ends: list[int] | None, min_words: int = 0) -> tuple[bytes, int]:
+    """``raw`` without the spans, and the number of separate runs that were removed.
+
+    Runs of under 400 bytes and ``min_words`` words stay.
+    """
     if not begins:
         return raw, 0
     steps = np.zeros(len(raw) + 1, np.int64)
     np.add.at(steps, begins, 1)
     np.add.at(steps, np.minimum(ends, len(raw)), -1)
     gone = np.cumsum(steps[:-1]) > 0
+    if min_words:
+        for begin, end in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+            if end - begin < 400 and len(re.findall(r"\w+", raw[begin:end].decode(errors="ignore"))) < min_words:
+                gone[begin:end] = False
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
 
 
@@ -202,9 +222,13 @@ def removed_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return map_columns(rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", start)
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataFrame:
     """``docs`` with the repeated strings cut from ``text`` (see ``removed_repeats``); a character
-    that a cut runs through goes with it."""
+    that a cut runs through goes with it.
+
+    With ``min_words``, a run of repeated strings goes only if it has so many words or, as in
+    scripts without spaces, 400 bytes.
+    """
     rows = _with_spans(docs, length)
     names, at = docs.columns, docs.columns.index("text")
 
@@ -212,7 +236,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in small_batches(batches):
             *columns, begins, ends = batch.columns
             spans = zip(columns[at].to_pylist(), begins.to_pylist(), ends.to_pylist())
-            kept = [cut_spans(t.encode(), a, b)[0].decode(errors="ignore") if t and a else t for t, a, b in spans]
+            kept = [cut_spans(t.encode(), a, b, min_words)[0].decode(errors="ignore") if t and a else t for t, a, b in spans]
             columns[at] = pa.array(kept, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
