@@ -79,3 +79,11 @@ def test_ranges_skip_bytes_that_only_look_like_a_member():
     for step in (1, 50, 333, 10_000):
         found = [r for a in range(0, len(data), step) for r in records_in_range(io.BytesIO(data), a, a + step)]
         assert [parse_record(r)[2] for r in found] == [bytes([i]) * i for i in range(5)]
+
+
+def test_vocabulary_covers_its_topics_and_can_be_replaced(spark):
+    urls = ["https://online-gambling.example/", "https://escort.example/a", "https://garden.example/roses", "https://city.example/adults"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = lambda **terms: [r.verdict for r in judge_urls(pages, **terms).orderBy("page_id").collect()]
+    assert verdicts() == ["block", "block", "allow", "allow"]
+    assert verdicts(strict=("roses",), soft=("city", "adults")) == ["allow", "allow", "block", "block"]

@@ -18,10 +18,25 @@ RULES = {
     "net/fr/": "block",
 }
 
-#: One whole strict term rejects a URL.
-STRICT = ("casino", "escorts", "hentai", "porn", "spam", "viagra", "xxx")
+#: Terms by topic. One whole strict term rejects a URL.
+STRICT_TOPICS = {
+    "gambling": "baccarat blackjack bookmaker bookmakers casino casinos gambling roulette sportsbook sportsbooks",
+    "adult": "blowjob bdsm camgirl camgirls camsex creampie cumshot escort escorts gangbang hentai milf milfs nsfw porn porno pornos pornstar pornstars sexcam sexcams striptease xxx",
+    "medicine": "cialis kamagra levitra phentermine viagra",
+    "piracy": "keygen keygens warez",
+    "junk": "spam spammer spammers",
+}
 #: Each says little alone; several distinct ones reject.
-SOFT = ("ads", "adult", "bet", "bets", "bonus", "cheap", "farm", "free", "loans", "pills", "poker", "sex", "track", "win", "x")
+SOFT_TOPICS = {
+    "gambling": "bet bets betting bingo bonus jackpot jackpots lottery lotto poker slots wager win",
+    "adult": "adult adults babes cams dating erotic erotica fetish hookup hookups naked nude nudes sex sexy webcam webcams x",
+    "medicine": "cheap pharmacy pills tramadol xanax",
+    "piracy": "crack cracked nulled serials torrent torrents",
+    "money": "loans payday",
+    "junk": "ads adserver adware backlinks clicks farm free giveaway popup popups replica track",
+}
+STRICT = tuple(sorted(" ".join(STRICT_TOPICS.values()).split()))
+SOFT = tuple(sorted(" ".join(SOFT_TOPICS.values()).split()))
 
 
 def url_host(url: str) -> Column:
@@ -73,10 +88,11 @@ def vocabulary_rejects(text: str, strict: tuple[str, ...] = STRICT, soft: tuple[
     return len(seen) >= soft_hits
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every row.
 
-    The longest fitting rule decides; without one, the vocabulary judges host and path. Null
+    The longest fitting rule decides; without one, the vocabulary of lower-case ``strict`` and
+    ``soft`` terms judges host and path (see ``vocabulary_rejects``). Null
     URLs and those without ``://`` have an empty host and path and are allowed. Repeated rows
     are judged each; other columns are ignored.
     """
@@ -85,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     def start():
         def work(ids, hosts, paths, found):
-            verdicts = [rules[r] if r else "block" if vocabulary_rejects(f"{h}{p}".lower()) else "allow" for h, p, r in zip(hosts, paths, found)]
+            verdicts = [rules[r] if r else "block" if vocabulary_rejects(f"{h}{p}".lower(), strict, soft) else "allow" for h, p, r in zip(hosts, paths, found)]
             return {"page_id": ids, "host": hosts, "path": paths, "rule": found, "verdict": verdicts}
 
         return work
