@@ -1,5 +1,6 @@
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import numpy as np
 from urbanlake.llm.common import read_corpus
 from urbanlake.llm.quality import _features, fit_quality, fit_trees, judge_quality, keep_good, labelled_statistics, text_statistics
 from urbanlake.llm.sharding import shard_documents
-from urbanlake.llm.tiling import contaminated, drop_contaminated
+from urbanlake.llm.tiling import SeedIndex, contaminated, drop_contaminated
 
 SPACE = "\x20\t-\r"
 
@@ -82,3 +83,21 @@ def test_reordered_passages_are_found_and_others_are_not(spark, no_documents):
         clean = drop_contaminated(docs, bench, block_bytes=size)
         assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6] and clean.columns == docs.columns
     assert contaminated(no_documents, bench).count() == 0 and contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_the_driver_holds_one_block_of_the_benchmark(spark, monkeypatch):
+    bench = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(40)], "item_id long, text string")
+    made, alive, build = [], [], SeedIndex.of
+
+    def watched(rows, min_words):
+        alive.append(sum(ref() is not None for ref in made))
+        index = build(rows, min_words)
+        made.append(weakref.ref(index))
+        return index
+
+    monkeypatch.setattr(SeedIndex, "of", watched)
+    docs = bench.withColumnRenamed("item_id", "doc_id")
+    found = contaminated(docs, bench, block_bytes=1000)
+    assert drop_contaminated(docs, bench, block_bytes=1000).count() == 0
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
+    assert len(alive) > 4 and max(alive) == 0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,12 +89,16 @@ class SeedIndex:
         return found
 
 
-def seed_blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> list[SeedIndex]:
-    """Indexes over all items, each of about ``block_bytes`` bytes of text, so each can be broadcast."""
+def seed_blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iterator[Broadcast[SeedIndex]]:
+    """Indexes over all items, each of about ``block_bytes`` bytes of text and broadcast.
+
+    The driver makes one when it is asked for and keeps none, so its memory holds one block.
+    """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
     dealt = items.withColumn("_block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))))
-    return [SeedIndex.of([tuple(r) for r in dealt.where(F.col("_block") == b).drop("_block").orderBy("item_id", "text").collect()], min_words) for b in range(blocks)]
+    for b in range(blocks):
+        yield benchmark.sparkSession.sparkContext.broadcast(SeedIndex.of([tuple(r) for r in dealt.where(F.col("_block") == b).drop("_block").orderBy("item_id", "text").collect()], min_words))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, min_words: int = 5, block_bytes: int = 16 << 20) -> DataFrame:
@@ -106,9 +112,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6,
     tile match nothing; repeated documents are reported each, repeated items once.
     """
     schema = "doc_id long, item_id long, n_tiles int, covered_words int, item_words int, coverage double"
-    context, found = docs.sparkSession.sparkContext, []
-    for block in seed_blocks(benchmark, min_words, block_bytes):
-        index = context.broadcast(block)
+    found = []
+    for index in seed_blocks(benchmark, min_words, block_bytes):
 
         def start(index=index):
             def work(ids, texts):
@@ -129,8 +134,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, min_words: int = 5, block_bytes: int = 16 << 20) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item (see ``contaminated``), with all their columns."""
     at = docs.columns.index("text")
-    for block in seed_blocks(benchmark, min_words, block_bytes):
-        index = docs.sparkSession.sparkContext.broadcast(block)
+    for index in seed_blocks(benchmark, min_words, block_bytes):
 
         def run(batches, index=index):
             for batch in small_batches(batches):
