@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from urbanlake.llm import jaccard, packing, quality, sharding, suffixes, tiling, token_counts, urls, warc
-from urbanlake.llm.common import read_corpus
+from urbanlake.llm import jaccard, kernels, packing, phrases, quality, sharding, suffixes, tiling, token_counts, urls, warc
+from urbanlake.llm.common import read_corpus, written
 from urbanlake.session import run_folder
 
 
@@ -62,3 +63,16 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses when strings of 400 bytes that occur twice are cut."""
     return suffixes.removed_repeats(read_corpus(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is good. A quarter of the labels is held out for tests."""
+    stats = written(spark, kernels.with_statistics(read_corpus(spark, root, "documents")), "statistics")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = kernels.fit_scores(stats, read_corpus(spark, root, "labels").where(~held_out))
+    return kernels.score_documents(stats, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest 2000 phrases of each language."""
+    return phrases.collocations(read_corpus(spark, root, "documents"))

@@ -22,7 +22,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def series(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
@@ -35,19 +35,23 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def word_hashes(texts: list[bytes], inside: np.ndarray = VISIBLE) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every word of ``texts`` in order, and where each text's words begin.
-
-    The second array has one entry more than ``texts``.
-    """
-    raw = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+def hashed_words(raw: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 64-bit hash, first byte and end of every run of bytes of ``raw`` that ``inside`` marks; the last byte is outside."""
     size = 1 << max(16, int(len(raw)).bit_length())
     powers, inverse = _powers(size)
     word = inside[raw]
     edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
     begins, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * powers[: len(raw)], dtype=np.uint64)])
-    hashes = mixed((sums[ends] - sums[begins]) * inverse[begins] + (ends - begins).astype(np.uint64))
+    return mixed((sums[ends] - sums[begins]) * inverse[begins] + (ends - begins).astype(np.uint64)), begins, ends
+
+
+def word_hashes(texts: list[bytes], inside: np.ndarray = VISIBLE) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of every word of ``texts`` in order, and where each text's words begin.
+
+    The second array has one entry more than ``texts``.
+    """
+    hashes, begins, _ = hashed_words(np.frombuffer(b" ".join(texts) + b" ", np.uint8), inside)
     borders = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     return hashes, np.searchsorted(begins, borders)
 
