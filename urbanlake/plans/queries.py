@@ -27,9 +27,11 @@ from urbanlake.plans import backfill as BFJ
 from urbanlake.plans import refresh as R
 from urbanlake.plans import sample as SMJ
 from urbanlake.plans import serving as SV
+from urbanlake.plans.page_ingest import PageIngest
 from urbanlake.session import run_folder
 from urbanlake.sources.writers import table_write
 from urbanlake.sources.bronze import from_landed
+from urbanlake.sources.pages import follow_pages
 from urbanlake.sources.tables import Tables, read_table_stream
 from urbanlake.streaming import jobs as SJ
 
@@ -407,6 +409,18 @@ def backfill_ingest(spark, root):
 # ---- sampling -------------------------------------------------------------------------------
 
 
+def recorded_page_read(spark, root):
+    """Every recorded API page with its channel window and place, and windows that end too early."""
+    return follow_pages(Tables(spark, root).recorded_pages)
+
+
+def recorded_page_ingest(spark, root):
+    """Bronze rows loaded from recorded API pages, completely read windows only."""
+    job = PageIngest(spark, run_folder(spark, "recorded_page_ingest"))
+    job.load(Tables(spark, root).recorded_pages, "first", "2026-08-01T02:15:00Z")
+    return job.bronze()
+
+
 def _sample(spark, root, name):
     t = Tables(spark, root)
     paths = SMJ.SamplePaths(run_folder(spark, name))

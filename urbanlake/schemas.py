@@ -103,6 +103,16 @@ FINISHED_WINDOWS = _struct(
     ("finished_at", TS),
 )
 
+# Responses of the sensor API; only the first page of a window names it.
+RECORDED_PAGES = _struct(
+    ("page_url", S),
+    ("source", S),
+    ("datastream_id", L),
+    ("window_start", DATE),
+    ("window_end", DATE),
+    ("body", S),
+)
+
 TABLES = {
     "sources": SOURCES,
     "datastreams": DATASTREAMS,
@@ -110,4 +120,5 @@ TABLES = {
     "features": FEATURES,
     "backfill_requests": BACKFILL_REQUESTS,
     "finished_windows": FINISHED_WINDOWS,
+    "recorded_pages": RECORDED_PAGES,
 }

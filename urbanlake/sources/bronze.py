@@ -65,7 +65,7 @@ def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
     return from_landed(read_landed_files(spark, root))
 
 
-def bronze_write(df: DataFrame, root: str, by_stream: bool = False, max_records_per_file: int = 1_000_000) -> int:
+def bronze_write(df: DataFrame, root: str, by_stream: bool = False, max_records_per_file: int = 1_000_000, mode: str = "append") -> int:
     """Append bronze rows (with ``window_year``/``window_month``) as gzip JSON Lines.
 
     Folders are ``source=/year=YYYY/month=MM[/stream_id=N]``. Gzip is not splittable, so files
@@ -82,7 +82,7 @@ def bronze_write(df: DataFrame, root: str, by_stream: bool = False, max_records_
     obs = Observation("bronze_write")
     (
         out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("append")
+        .write.mode(mode)
         .partitionBy(*parts)
         .option("compression", "gzip")
         .option("ignoreNullFields", "false")
