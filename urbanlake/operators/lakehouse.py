@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanlake import config
@@ -152,12 +152,17 @@ def stage_observations(bikes: DataFrame) -> DataFrame:
     )
 
 
-def hourly_availability(staged: DataFrame) -> DataFrame:
-    """The hourly mart: per (observed_hour, datastream_id) counts, mean/min/max bikes, mean latency."""
-    return staged.groupBy("observed_hour", "datastream_id").agg(
+def hourly_figures() -> list[Column]:
+    """Counts, mean/min/max bikes and mean latency of one hour's staged readings."""
+    return [
         F.count(F.lit(1)).alias("observation_count"),
         X.round_n(F.avg("available_bikes"), 2).alias("avg_available_bikes"),
         F.min("available_bikes").alias("min_available_bikes"),
         F.max("available_bikes").alias("max_available_bikes"),
         X.round_n(F.avg("source_latency_seconds"), 2).alias("avg_source_latency_seconds"),
-    )
+    ]
+
+
+def hourly_availability(staged: DataFrame) -> DataFrame:
+    """The hourly mart: one row per (observed_hour, datastream_id)."""
+    return staged.groupBy("observed_hour", "datastream_id").agg(*hourly_figures())

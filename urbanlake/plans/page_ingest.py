@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from urbanlake import schemas
 from urbanlake.sources.bronze import bronze_scan, bronze_write
 from urbanlake.sources.pages import WINDOW, follow_pages, page_records
+from urbanlake.sources.writers import complete_folders
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,7 @@ class PageIngest:
 
     def runs(self) -> list[str]:
         """Names of the runs that ended; one for each call of ``load``."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.base}/finished/*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(status.getPath().getParent().getName() for status in found or [])
+        return complete_folders(self.spark, f"{self.base}/finished")
 
     def finished(self) -> DataFrame:
         """The log of finished windows."""

@@ -477,8 +477,8 @@ def stream_hourly(spark, root):
 
 def stream_live_stations(spark, root):
     t = Tables(spark, root)
-    h = _observation_stream(spark, root, "stream_live_stations", stats=False, mart=False, live=True)
-    return h.live_stations(t.datastreams, t.sources, AS_OF)
+    stations = SJ.StationList(t.datastreams, t.sources, AS_OF)
+    return _observation_stream(spark, root, "stream_live_stations", stats=False, mart=False, live=True, station_list=stations).published_stations()
 
 
 def stream_quality_monitor(spark, root):

@@ -54,3 +54,11 @@ def table_write(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def document_write(df: DataFrame, path: str) -> None:
     """Write a small document DataFrame (one row, or a few) as JSON text, nulls kept."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root`` whose write ended."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
