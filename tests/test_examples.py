@@ -285,21 +285,21 @@ def test_centroids_any_depth(spark):
 
 def test_traffic_and_transit_normalisers(spark):
     f = features_df(spark, [
-        ("traffic", "t/1/page-1", 0, None, "Point", "[10, 53]", {"strasse": "Beispielgaßchen", "art": "Sperrung", "lage": "one lane"}),
+        ("traffic", "t/1/page-1", 0, None, "Point", "[10, 53]", {"titel": "", "ort": "Ring 3", "type": "FULL CLOSURE", "meldung": "", "description": "until May", "fid": ""}),
         ("traffic", "t/1/page-1", 1, "", "Point", "[10, 53]", {"art": "Stau nach Sperrung", "id": "x1"}),
         ("traffic", "t/1/page-1", 2, "k", "Point", "[10, 53]", {"art": "", "typ": "Stau"}),
         ("traffic", "t/1/page-1", 3, "k2", "Point", "[10, 53]", {"lage": "gesperrt"}),
-        ("transit", "s/1/page-1", 0, None, "Point", "[10, 53]", {"haltestelle": "Musterplatz", "linien": "U9, S7", "abfahrten": "17"}),
+        ("transit", "s/1/page-1", 0, None, "Point", "[10, 53]", {"name": "", "bezeichnung": "Pier", "mode": "ferry", "linie": "62;;73", "halte_id": "", "id": "p"}),
         ("transit", "s/1/page-1", 1, "s2", "Point", "[10, 53]", {"linien": "U1; ,S3,", "abfahrten": "12.0"}),
         ("transit", "s/1/page-1", 2, "s3", "Point", "[10, 53]", {"lines": '[1, " U2"]', "departures": " 7 "}),
         ("transit", "s/1/page-1", 3, "s4", "Point", "[]", {"name": "gone"}),
     ])
     t = {r.position: r for r in G.traffic_events(f).collect()}
-    assert (t[0].status, t[0].title, t[0].id, t[0].description) == ("closure", "Beispielgaßchen", "traffic", "one lane")
+    assert (t[0].status, t[0].title, t[0].id, t[0].description) == ("closure", "Ring 3", "traffic", "until May")
     assert (t[1].status, t[1].id, t[1].title) == ("closure", "x1", "City")
     assert t[2].status == "congestion" and t[3].status == "construction"
     s = {r.position: r for r in G.transit_stops(f).collect()}
-    assert (s[0].name, s[0].lines, s[0].departures, s[0].mode) == ("Musterplatz", ["U9", "S7"], 17, "rail")
+    assert (s[0].name, s[0].lines, s[0].departures, s[0].mode) == ("Pier", ["62", "73"], 0, "ferry")
     assert s[1].lines == ["U1", "S3"] and s[1].departures is None and s[1].name == "transit stop"
     assert s[2].lines == ["1", " U2"] and s[2].departures == 7
     assert 3 not in s

@@ -14,12 +14,28 @@ from urbanlake import config
 from urbanlake.functions import exprs as X
 
 
+def _newest_days(df: DataFrame, keys: list[str], n: int, time_col: str) -> DataFrame:
+    """The rows of each key's newest days that together hold at least ``n`` rows, if it has so many."""
+    named = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    days = df.groupBy(*named, F.to_date(time_col).alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    newer = Window.partitionBy(*[f"_key{i}" for i in range(len(keys))]).orderBy(F.desc_nulls_last("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    wanted = days.withColumn("_newer", F.coalesce(F.sum("_rows").over(newer), F.lit(0))).where(F.col("_newer") < n)
+    same = F.to_date(df[time_col]).eqNullSafe(wanted["_day"])
+    for i, k in enumerate(keys):
+        same = same & df[k].eqNullSafe(wanted[f"_key{i}"])
+    return df.join(wanted, same, "left_semi")
+
+
 def newest_per_key(df: DataFrame, keys: list[str], n: int, time_col: str, tie_col: str) -> DataFrame:
     """Rows ranked 1..n per key, newest first, with a ``rank`` column; null keys are keys too.
 
-    Order is ``time_col`` then ``tie_col``, both descending with nulls last. Spark turns the rank
-    filter into a limit ahead of the shuffle where its group-limit threshold allows ``n`` rows.
+    Order is ``time_col`` then ``tie_col``, both descending with nulls last. Up to its group-limit
+    threshold Spark turns the rank filter into a limit ahead of the shuffle. For more rows, counts
+    per day tell first which days can hold them, so no task ranks the whole history of a key.
     """
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if n > threshold:
+        df = _newest_days(df, keys, n, time_col)
     order = [F.col(time_col).desc_nulls_last(), F.col(tie_col).desc_nulls_last()]
     ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= n)
@@ -31,6 +47,14 @@ def recent_observations(silver: DataFrame, n: int = 288) -> DataFrame:
     return ranked.select("source", "datastream_id", "observation_id", "observed_at", "numeric_result", F.col("rank").cast("int"))
 
 
+def candidate_history(candidates: DataFrame, silver: DataFrame, n: int = 288) -> DataFrame:
+    """The newest ``n`` readings of each candidate station (``id``); only these channels are ranked."""
+    # The candidate list is a short top list, so broadcasting it is bounded.
+    ids = F.broadcast(candidates.select(F.col("id").alias("datastream_id")))
+    recent = recent_observations(silver.join(ids, "datastream_id", "left_semi"), n)
+    return recent.select("datastream_id", "rank", "observation_id", "observed_at", "numeric_result")
+
+
 def hourly_history(readings: DataFrame, keys: list[str] | tuple = (), hours: int = 24) -> DataFrame:
     """Hourly mean (halves to even) and count of readings with a time and a value; only the
     latest ``hours`` non-empty hours per key, gaps not filled."""

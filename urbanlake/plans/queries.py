@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlake import config
+from urbanlake import config, schemas
 from urbanlake.functions import exprs as X
 from urbanlake.operators import activity as A
 from urbanlake.operators import backfill as BF
@@ -28,7 +28,7 @@ from urbanlake.plans import refresh as R
 from urbanlake.plans import sample as SMJ
 from urbanlake.plans import serving as SV
 from urbanlake.plans.page_ingest import PageIngest
-from urbanlake.session import run_folder
+from urbanlake.session import run_folder, work_root
 from urbanlake.sources.writers import table_write
 from urbanlake.sources.bronze import from_landed
 from urbanlake.sources.pages import follow_pages
@@ -85,13 +85,8 @@ def layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candidates_history(spark: SparkSession, root: str) -> DataFrame:
-    cands = ST.history_candidates(stations(spark, root))
-    recent = SE.recent_observations(silver(spark, root).where(F.col("source") == config.BIKE_SOURCE), 288)
-    # The candidate list is capped at 64 ids, so broadcasting it is bounded.
-    ids = F.broadcast(cands.select(F.col("id").alias("datastream_id")))
-    return recent.join(ids, "datastream_id", "left_semi").select(
-        "datastream_id", "rank", "observation_id", "observed_at", "numeric_result"
-    )
+    bikes = silver(spark, root).where(F.col("source") == config.BIKE_SOURCE)
+    return SE.candidate_history(ST.history_candidates(stations(spark, root)), bikes)
 
 
 # ---- lakehouse ------------------------------------------------------------------------------
@@ -506,42 +501,47 @@ PROVENANCE = "city open-data map services"
 EMISSIONS_MODEL = {"tripKm": config.TRIP_KM, "kgPerKm": config.KG_CO2_PER_KM}
 
 
-def _snapshot(spark, root):
-    hist = snapshot_history(spark, root)
+def _snapshot(spark, root, history, sample_rows):
+    """The snapshot document with the given readings of the candidate stations."""
+    station_list = stations(spark, root)
     return SV.snapshot_document(
-        stations(spark, root),
-        network_metrics(spark, root),
+        station_list,
+        ST.network_metrics(station_list, history),
         catalog(spark, root),
-        universe_summary(spark, root),
-        hist,
+        C.universe_summary(catalog(spark, root), sample_rows, AS_OF),
+        SE.hourly_history(history, (), 24),
         C.coverage_estimate(coverage(spark, root)),
         AS_OF,
     )
 
 
+def _dashboard_folder(spark):
+    """Where all runs publish the dashboard's snapshot, each as a new version."""
+    return f"{work_root(spark)}/urbanlake/dashboard"
+
+
 def dashboard_snapshot(spark, root):
     """Assemble the snapshot document and publish it as JSON; returns the published row."""
-    return SV.publish(_snapshot(spark, root), f"{run_folder(spark, 'dashboard_snapshot')}/dashboard", spark)
+    _, written, _ = _sample(spark, root, "universe_summary")
+    sample_rows = written.agg(F.count(F.lit(1)).alias("sample_rows"))
+    return SV.publish(_snapshot(spark, root, candidates_history(spark, root), sample_rows), _dashboard_folder(spark), spark)
 
 
 def live_station_refresh(spark, root):
-    """Publish the snapshot with the live stations and metrics overlaid; returns the live rows."""
-    folder = run_folder(spark, "live_station_refresh")
-    snap = SV.publish(_snapshot(spark, root), f"{folder}/snapshot", spark)
+    """Publish the last snapshot with the live stations and metrics overlaid; returns the live rows.
+
+    Where no snapshot is published yet, it starts from one of the channel catalog, without history.
+    """
     live = live_stations(spark, root)
-    SV.publish(SV.live_refresh(snap, live, live_overlay(spark, root), AS_OF), f"{folder}/published", spark)
+    first = _snapshot(spark, root, spark.createDataFrame([], schemas.SILVER), None)
+    SV.refresh_stations(spark, first, live, stations(spark, root), _dashboard_folder(spark), AS_OF)
     return live
 
 
 def urban_layers_refresh(spark, root):
-    """Rebuild both layers from the newest collections, publish the layers document, log
-    rejected features; returns the layer rows."""
-    folder = run_folder(spark, "urban_layers_refresh")
-    t = Tables(spark, root)
-    rows = G.urban_layers(t.features)
-    SV.publish(SV.layers_document(rows, None, PROVENANCE, EMISSIONS_MODEL), f"{folder}/layers", spark)
-    table_write(G.rejected_features(t.features), f"{folder}/rejected_features")
-    return rows
+    """Publish both map layers of the newest collections, with what the last version says about
+    their origin; returns the layer rows."""
+    return SV.refresh_layers(spark, Tables(spark, root).features, f"{work_root(spark)}/urbanlake/map", PROVENANCE, EMISSIONS_MODEL)
 
 
 def geojson_export(spark, root):

@@ -11,8 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from urbanlake.sources.writers import document_write
+from urbanlake.operators import geo as G
+from urbanlake.operators import stations as ST
+from urbanlake.sources.writers import complete_folders, document_write, table_write
 
 
 def _iso(c):
@@ -160,6 +163,47 @@ def layers_document(layers: DataFrame, previous: DataFrame | None, provenance_de
     )
 
 
-def publish(doc: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def publish(doc: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    """Write ``doc`` as the next version in ``folder`` and read it back; earlier versions stay."""
+    versions = [int(name) for name in complete_folders(spark, folder)]
+    path = f"{folder}/{max(versions, default=0) + 1}"
     document_write(doc, path)
     return spark.read.schema(doc.schema).json(path)
+
+
+def last_published(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame | None:
+    """The newest version in ``folder``, if there is any."""
+    versions = complete_folders(spark, folder)
+    return spark.read.schema(schema).json(f"{folder}/{max(versions, key=int)}") if versions else None
+
+
+def refresh_layers(spark: SparkSession, features: DataFrame, folder: str, provenance: str, emissions: dict) -> DataFrame:
+    """Publish both map layers of the newest collections below ``folder`` and return their rows.
+
+    Provenance and emissions model come from the version published last; ``provenance`` and
+    ``emissions`` are for the first one. Features without coordinates go to a log of their own.
+    """
+    rows = G.urban_layers(features)
+    kept = f"provenance string, emissionsModel struct<{', '.join(f'{k}: double' for k in emissions)}>"
+    publish(layers_document(rows, last_published(spark, f"{folder}/layers", kept), provenance, emissions), f"{folder}/layers", spark)
+    table_write(G.rejected_features(features), f"{folder}/rejected_features")
+    return rows
+
+
+def refresh_stations(spark: SparkSession, first: DataFrame, live: DataFrame, stations: DataFrame, folder: str, as_of: datetime) -> DataFrame:
+    """Overlay the ``live`` stations on the snapshot published last in ``folder`` and publish the result.
+
+    ``first`` is the snapshot to start from where none is published yet; ``stations`` are those
+    of the snapshot, whose metrics stay if no station is live.
+    """
+
+    def refreshed(snapshot: DataFrame) -> DataFrame:
+        m = F.col("metrics")
+        metrics = snapshot.select(
+            m["stations"].alias("stations"), m["availableBikes"].alias("available_bikes"), m["activeStations"].alias("active_stations"),
+            m["freshPercent"].alias("fresh_percent"), m["snapshotRows"].alias("snapshot_rows"),
+        )
+        return live_refresh(snapshot, live, ST.live_overlay(live, stations, metrics), as_of)
+
+    last = last_published(spark, folder, refreshed(first).schema)
+    return publish(refreshed(first if last is None else last), folder, spark)
