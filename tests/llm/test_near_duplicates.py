@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+from urbanlake.llm import jaccard
 from urbanlake.llm.common import read_corpus
 from urbanlake.llm.jaccard import keep_one_of_each, near_duplicates
 
@@ -47,6 +48,32 @@ def test_chains_and_borderline_pairs_are_linked(spark):
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == slow_classes(rows)
 
 
+def test_rows_compared_grow_with_a_family(spark, monkeypatch):
+    """A family of made-up near copies five times as large gives about five times the rows, not 25 times."""
+    made = {}
+
+    def counting(spark, df, name, write=jaccard.written):
+        table = write(spark, df, name)
+        made.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "written", counting)
+    for size in (300, 1500):
+        rng = random.Random(1)
+        original = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        rows = []
+        for i in range(size):
+            words = list(original)
+            for _ in range(rng.randrange(1, 6)):
+                words[rng.randrange(200)] = f"v{rng.randrange(10**6)}"
+            rows.append((i, " ".join(words)))
+        classes = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).groupBy("component_id").count().collect()
+        assert max(r["count"] for r in classes) > 0.8 * size
+    for name, counts in made.items():
+        small, large = sum(counts[: len(counts) // 2]), sum(counts[len(counts) // 2 :])
+        assert large <= 7 * small + 100, name
+
+
 def test_odd_rows_have_a_class(odd_documents, no_documents):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(odd_documents).collect()}
     assert {(0, 0, 0), (1, 0, 1), (2, 0, 2), (3, 1, 3), (None, 1, 3), (8, 1, 8), (9, 1, 9)} <= got

@@ -1,12 +1,20 @@
-"""Near duplicates: an exact n-gram Jaccard join through a token-group matrix."""
+"""Near duplicates: an exact n-gram Jaccard join through a token-group matrix.
+
+Shingles are the tokens. Similar sets are put into groups, and each group keeps the union of its
+tokens, as columns of a matrix. A set is compared with the members of a group only if enough of
+its tokens can lie in that union.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.common import in_portions, map_columns, texts_of, written
+from urbanlake.llm.common import in_portions, map_columns, small_batches, texts_of, written
 from urbanlake.llm.components import components
 from urbanlake.llm.words import mixed, run_hashes, word_hashes
 
@@ -14,8 +22,8 @@ from urbanlake.llm.words import mixed, run_hashes, word_hashes
 INDEXED_SHARE = 0.3
 #: Columns of the token-group matrix; shingles share them by hash.
 _COLUMNS = 1024
-#: Sets compared at once with as many others.
-_GROUP_SIZE = 512
+#: Tokens that the sets of one group hold together, and those compared with a group at once.
+_GROUP_TOKENS = 200_000
 _BOUND = np.uint64(int(INDEXED_SHARE * 2**64))
 
 
@@ -76,7 +84,7 @@ def possible_sets(sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, possible: DataFrame, width: int) -> DataFrame:
-    """All shingles of the ``possible`` sets, and in ``marks`` their row of the token matrix as bits."""
+    """All shingles of the ``possible`` sets in order, and in ``marks`` their row of the token matrix as bits."""
     texts = texts_of(docs, possible).join(possible, "doc_id").select("set_id", "text")
 
     def start():
@@ -86,16 +94,18 @@ def whole_sets(docs: DataFrame, possible: DataFrame, width: int) -> DataFrame:
                 marks = np.zeros((len(sets), _COLUMNS), bool)
                 for row, tokens in zip(marks, sets):
                     row[tokens % np.uint64(_COLUMNS)] = True
-                yield {"set_id": ids[a:b], "n": [len(s) for s in sets], "tokens": [s.astype(np.int64) for s in sets], "marks": [m.tobytes() for m in np.packbits(marks, axis=1)]}
+                yield {"set_id": ids[a:b], "n": [len(s) for s in sets], "tokens": [s.astype(np.int64) for s in sets], "marks": list(np.packbits(marks, axis=1).view(np.int64))}
 
         return work
 
-    return map_columns(texts, "set_id long, n long, tokens array<long>, marks binary", start)
+    return map_columns(texts, "set_id long, n long, tokens array<long>, marks array<long>", start)
 
 
 def prefixes(whole: DataFrame, percent: int) -> DataFrame:
     """For each set that can have a partner, the shingles of which a partner must have at least one.
 
+    ``own`` counts its shingles that no other set has.
+
     Order all shingles by frequency, rarest first, without those of one set only. The first one
     that two similar sets share has at least the needed number less one behind it in either.
     """
@@ -106,120 +116,159 @@ def prefixes(whole: DataFrame, percent: int) -> DataFrame:
     own = rows.join(counts, "token").groupBy("set_id", "n").agg(shared)
     own = own.withColumn("room", (F.size("shared") - _needed(F.col("n"), percent) + 1).cast("int")).where("room > 0")
     prefix = F.slice("shared.token", F.lit(1), F.col("room")).alias("prefix")
-    return own.select("set_id", prefix).join(whole.select("set_id", "n", "marks").dropDuplicates(["set_id"]), "set_id")
-
+    return own.select("set_id", prefix, (F.col("n") - F.size("shared")).alias("own")).join(whole.select("set_id", "n", "marks").dropDuplicates(["set_id"]), "set_id")
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, homes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of set ids whose whole texts are similar; ``homes`` names a document of each set."""
-    spark = docs.sparkSession
-    side = lambda s: homes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"))
-    named = written(spark, pairs.join(side("a"), "a").join(side("b"), "b"), "pairs")
-    texts = texts_of(docs, named.select(F.col("a_doc").alias("doc_id")).union(named.select("b_doc")))
-    text = lambda s: texts.select(F.col("doc_id").alias(f"{s}_doc"), F.col("text").alias(f"{s}_text"))
-    rows = named.join(text("a"), "a_doc").join(text("b"), "b_doc").select("a", "b", "a_text", "b_text")
-
-    def start():
-        def work(a, b, a_texts, b_texts):
-            for i, j in in_portions(a_texts):
-                texts = {**dict(zip(a[i:j], a_texts[i:j])), **dict(zip(b[i:j], b_texts[i:j]))}
-                sets = dict(zip(texts, shingle_sets(list(texts.values()), width)))
-                good = []
-                for x, y in zip(a[i:j], b[i:j]):
-                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    if 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both):
-                        good.append((x, y))
-                if good:
-                    yield dict(zip("ab", zip(*good)))
 
-        return work
+def _similar(both: Column | np.ndarray, a: Column | int, b: Column | np.ndarray, percent: int) -> Column | np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` that share ``both`` tokens are similar."""
+    return 100 * both >= percent * (a + b - both)
 
-    return map_columns(rows, "a long, b long", start)
 
-
-def _with_classes(sets: DataFrame, classes: DataFrame | None) -> DataFrame:
-    if classes is None:
-        return sets.withColumn("class", F.col("set_id"))
+def _with_classes(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("label", "set_id")).drop("label")
 
 
-def _open_members(n: np.ndarray, marks: np.ndarray, other_n: np.ndarray, other_marks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which query sets (rows) can be similar to which members of a group, and which of these surely look so.
+def links_to_centres(compared: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) of sets with the centre of their family, one for each set at most.
 
-    A mark that the other side lacks is at least one shingle outside it. The group's union of
-    marks rules out queries first; only for the others is the group opened.
-    """
-    union = np.bitwise_or.reduce(other_marks, axis=0)
-    queries = np.flatnonzero(np.bitwise_count(marks & ~union).sum(axis=1, dtype=np.int64) <= n - -(-n * percent // 100))
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))]
-    held, other_held = (np.bitwise_count(m).sum(axis=1, dtype=np.int64) for m in (marks, other_marks))
-    for q in np.array_split(queries, -(-len(queries) // 64) or 1):
-        both = np.bitwise_count(marks[q, None] & other_marks[None]).sum(axis=2, dtype=np.int64)
-        needed = -(-percent * (n[q, None] + other_n) // (100 + percent))
-        lacks, other_lacks = held[q, None] - both, other_held - both
-        i, j = np.nonzero((lacks <= n[q, None] - needed) & (other_lacks <= other_n - needed))
-        free = 1 - other_held[j] / _COLUMNS
-        found.append((q[i], j, lacks[i, j] <= (n[q[i]] - needed[i, j]) * free))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
-
-
-def candidate_pairs(sets: DataFrame, percent: int, one_each: bool) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets in different classes that the token-group matrix cannot rule out.
-
-    Sets with a common prefix shingle form groups of bounded size; each group is compared with
-    itself and with the other groups of that shingle, every two groups in a task of their own.
-    With ``one_each``, a set gets one partner only, the same for as many sets as possible.
+    The centre of a token is the set with the fewest tokens of its own: copies differ from their
+    original in fewer places than from each other. A set is compared with the centre of most of
+    its tokens.
     """
-    rows = sets.select("set_id", "n", "class", "marks", F.explode("prefix").alias("token"))
-    parts = F.ceil(F.count(F.lit(1)) / _GROUP_SIZE).cast("int").alias("parts")
-    tokens = rows.groupBy("token").agg(parts, F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("token", "parts")
-    dealt = rows.join(tokens, "token").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    lists = [F.collect_list(c).alias(c) for c in ("set_id", "n", "class", "part", "marks")]
-    met = dealt.groupBy("token", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")).agg(*lists)
+    rows = compared.select("set_id", "own", F.explode("prefix").alias("token"))
+    centres = rows.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("centre")).select("token", F.col("centre.set_id").alias("b"))
+    often = rows.join(centres, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("often"))
+    pairs = often.groupBy("a").agg(F.max(F.struct("often", "b")).alias("best")).select("a", "best.b")
+    side = lambda name: whole.select(F.col("set_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_similar(both, F.size("a_tokens"), F.size("b_tokens"), percent)).select("a", "b").distinct()
 
-    def start():
-        def work(low, high, *columns):
-            a, b, unsure = [], [], []
-            for first, last, ids, n, classes, part, marks in zip(low, high, *columns):
-                ids, n, classes, part = (np.array(c, np.int64) for c in (ids, n, classes, part))
-                marks = np.frombuffer(b"".join(marks), np.uint64).reshape(len(ids), -1)
-                for x, y in {(first, last), (last, first)}:
-                    x, y = np.flatnonzero(part == x), np.flatnonzero(part == y)
-                    if not len(x) or not len(y):
-                        continue
-                    i, j, sure = _open_members(n[x], marks[x], n[y], marks[y], percent)
-                    i, j = x[i], y[j]
-                    apart = classes[i] != classes[j]
-                    if not one_each:
-                        apart &= ids[i] < ids[j]
-                    i, j, sure = i[apart], j[apart], sure[apart]
-                    if one_each:
-                        order = np.lexsort((ids[j], ~sure, i))
-                        order = order[np.unique(i[order], return_index=True)[1]]
-                        i, j, sure = i[order], j[order], sure[order]
-                    a.append(ids[i])
-                    b.append(ids[j])
-                    unsure.append(~sure)
-            if a:
-                yield {"a": np.concatenate(a), "b": np.concatenate(b), "unsure": np.concatenate(unsure)}
 
-        return work
+def token_groups(compared: DataFrame) -> DataFrame:
+    """``compared`` with the ``group`` of each set and the number of its members.
+
+    Members of a class are together, other sets with those that share their rarest token. Large
+    families are dealt into several groups.
+    """
+    classes = compared.groupBy("class").agg(F.count(F.lit(1)).alias("members"))
+    rows = compared.join(classes, "class").withColumn("whole_class", F.col("members") > 1)
+    rows = rows.withColumn("family", F.when(F.col("whole_class"), F.col("class")).otherwise(F.get("prefix", F.lit(0))))
+    parts = rows.groupBy("whole_class", "family").agg(F.ceil(F.sum("n") / _GROUP_TOKENS).alias("parts"))
+    group = F.xxhash64("whole_class", "family", F.pmod(F.xxhash64("set_id"), "parts")).alias("group")
+    return rows.join(parts, ["whole_class", "family"]).select("set_id", "n", "class", "marks", "prefix", "whole_class", group)
 
-    pairs = map_columns(met.drop("token"), "a long, b long, unsure boolean", start)
-    if one_each:
-        return pairs.groupBy("a").agg(F.min(F.struct("unsure", "b")).alias("best")).select("a", "best.b")
-    return pairs.select("a", "b").distinct()
 
+def qualifying_groups(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set (``set_id``) and a ``group`` that can hold similar sets of another class.
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, joining_rounds: int = 2) -> DataFrame:
+    Both have a prefix token in common, and no more tokens of the set than it may lack lie
+    outside the union of the group's tokens. Of two groups, the sets of the smaller one ask.
+    """
+    words = range(_COLUMNS // 64)
+    union = [F.bit_or(F.get("marks", F.lit(i))).alias(f"u{i}") for i in words]
+    groups = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("size"), *union)
+    sized = grouped.join(groups.select("group", "size"), "group")
+    order = F.struct("size", "group")
+    asking = sized.select("set_id", "class", order.alias("from"), F.explode("prefix").alias("token"))
+    only_class = F.when(F.col("whole_class"), F.col("class")).alias("only_class")
+    asked = sized.select("group", only_class, order.alias("to"), F.explode("prefix").alias("token")).distinct()
+    other = (F.col("from") < F.col("to")) | ((F.col("from") == F.col("to")) & (F.col("to.size") > 1))
+    met = asking.join(asked, "token").where(other & ~F.col("class").eqNullSafe(F.col("only_class")))
+    pairs = met.select("set_id", "group").distinct().join(grouped.select("set_id", "n", "marks"), "set_id").join(groups, "group")
+    outside = sum(F.bit_count(F.get("marks", F.lit(i)).bitwiseAND(F.bitwise_not(f"u{i}"))) for i in words)
+    return pairs.where(outside <= F.col("n") - _needed(F.col("n"), percent)).select("set_id", "group")
+
+
+class _OpenGroup:
+    """The tokens of a group's members, and which classes have been found to be one."""
+
+    def __init__(self) -> None:
+        self.ids, self.classes, self.tokens = [], [], []
+        self.same: dict[int, int] = {}
+
+    def add(self, set_id: int, label: int, tokens: np.ndarray) -> None:
+        self.ids.append(set_id)
+        self.classes.append(label)
+        self.tokens.append(tokens)
+
+    def close(self) -> None:
+        self.sizes = np.array([len(t) for t in self.tokens])
+        flat = np.concatenate(self.tokens)
+        order = np.argsort(flat)
+        self.flat, self.owner = flat[order], np.repeat(np.arange(len(self.sizes)), self.sizes)[order]
+
+    def _root(self, label: int) -> int:
+        while label in self.same:
+            label = self.same[label]
+        return label
+
+    def links(self, set_id: int, label: int, tokens: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+        """Links of a set with members whose classes are not yet known to be its own."""
+        first, last = np.searchsorted(self.flat, tokens), np.searchsorted(self.flat, tokens, side="right")
+        if np.count_nonzero(last > first) < -(-len(tokens) * percent // 100):
+            return
+        counts = last - first
+        places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        both = np.bincount(self.owner[places], minlength=len(self.sizes))
+        for i in np.flatnonzero(_similar(both, len(tokens), self.sizes, percent)):
+            mine, other = self._root(label), self._root(self.classes[i])
+            if mine != other:
+                self.same[other] = mine
+                yield set_id, self.ids[i]
+
+
+def _links_in_groups(percent: int) -> Callable:
+    """Compare the asking sets with the members before them, group by group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = group = None
+        for batch in small_batches(batches):
+            found = []
+            keys = zip(*(batch.column(c).to_pylist() for c in ("group", "part")))
+            rows = zip(keys, *(batch.column(c).to_pylist() for c in ("asks", "set_id", "class")))
+            tokens = batch.column("tokens")
+            flat, borders = tokens.flatten().to_numpy(), tokens.offsets.to_numpy()
+            borders = borders - borders[0]
+            for (place, asks, set_id, label), a, b in zip(rows, borders, borders[1:]):
+                if place != key:
+                    key, group, is_open = place, _OpenGroup(), False
+                if not asks:
+                    group.add(set_id, label, flat[a:b])
+                    continue
+                if not is_open:
+                    group.close()
+                    is_open = True
+                found += group.links(set_id, label, flat[a:b], percent)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    return run
+
+
+def links_between_classes(compared: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes of ``compared`` with similar members."""
+    spark = compared.sparkSession
+    grouped = written(spark, token_groups(compared), "token_groups")
+    asking = written(spark, qualifying_groups(grouped, percent), "qualifying_groups")
+    members = grouped.select("set_id", "class", "n", F.col("group"))
+    parts = asking.join(members.drop("group"), "set_id").groupBy("group").agg(F.ceil(F.sum("n") / _GROUP_TOKENS).cast("int").alias("parts"))
+    columns = ["group", "part", "asks", "set_id", "class"]
+    ask = asking.join(parts, "group").join(members.drop("group"), "set_id").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int")).withColumn("asks", F.lit(True))
+    answer = members.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("asks", F.lit(False))
+    rows = ask.select(*columns).unionByName(answer.select(*columns)).join(whole.select("set_id", "tokens"), "set_id")
+    rows = rows.repartition("group", "part").sortWithinPartitions("group", "part", "asks")
+    return rows.mapInArrow(_links_in_groups(percent), "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Every document's class of near duplicates: ``doc_id``, ``n_shingles``, ``component_id``.
 
     Documents are linked when the Jaccard similarity of their sets of ``width``-word shingles is
     at least ``percent`` per cent; ``component_id`` is the smallest ``doc_id`` reachable by links.
-    Equal sets are one from the start. First each set is compared with one that it may be similar
-    to, which joins most copies into classes without comparing all pairs; then every pair between
-    classes that the token-group matrix cannot rule out is compared. Each link is checked on the
-    whole texts, and none between classes is left out.
+    Equal sets are one from the start. First each set is compared with the centre of its family,
+    which joins most copies into classes. Then sets are compared with all groups of other classes
+    that the token-group matrix cannot rule out. All comparisons are of whole sets; of several
+    links between two classes one is enough, and none that joins classes is left out.
 
     Null and empty texts have no shingles and are alone. ``doc_id`` names a text: repeated rows
     share a class. Rows without id are classed, but never name a class.
@@ -229,13 +278,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, joining_
     sized = [F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first(F.size("tokens")).alias("indexed"), F.count(F.lit(1)).alias("copies")]
     homes = written(spark, sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(*sized), "set_homes")
     possible = written(spark, possible_sets(sets, homes, percent), "possible_sets")
-    compared = written(spark, prefixes(written(spark, whole_sets(docs, possible, width), "whole_sets"), percent), "prefixes")
-    links, classes = None, None
-    for turn in range(joining_rounds + 1):
-        pairs = candidate_pairs(_with_classes(compared, classes), percent, one_each=turn < joining_rounds)
-        found = written(spark, similar_pairs(docs, pairs, homes, width, percent), "similar_pairs")
-        links = found if links is None else links.union(found)
-        classes = components(links)
+    whole = written(spark, whole_sets(docs, possible, width), "whole_sets")
+    compared = written(spark, prefixes(whole, percent), "prefixes")
+    links = written(spark, links_to_centres(compared, whole, percent), "links")
+    more = written(spark, links_between_classes(_with_classes(compared, components(links)), whole, percent), "links")
+    classes = components(links.union(more))
     classed = _with_classes(homes.select("set_id", "doc_id"), classes)
     first = classed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     named = classed.join(first, "class").select("set_id", "component_id")
