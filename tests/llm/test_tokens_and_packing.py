@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from urbanlake.llm.chunks import WordEncoder, packed_ids
 from urbanlake.llm.common import read_corpus
 from urbanlake.llm.packing import pack_documents, plan_sequences
 from urbanlake.llm.token_counts import count_tokens
@@ -47,6 +48,15 @@ def test_packed_pieces_hold_every_token_once(spark, odd_documents, no_documents,
     assert pack_documents(no_documents, path, capacity).count() == 0
 
 
+def test_words_encoded_together_keep_their_ids(tokenizers_dir):
+    with open(f"{tokenizers_dir}/word_bpe_49k.json", encoding="utf-8") as f:
+        spec = f.read()
+    words = ["The", "cat's", "\x01", "a\x01b", "\u0301x", "ΑΣ", "12,5", "<|endoftext|>", "\xa0", "é🙂", "\x00", *(f"w{i}é" for i in range(500))]
+    learnt = WordEncoder(spec, together=7).learn(set(words))
+    tokenizer = Tokenizer.from_str(spec)
+    assert {w: learnt[w] for w in words} == {w: packed_ids(tokenizer.encode(w, add_special_tokens=False).ids) for w in words}
+
+
 def test_plan_uses_the_fewest_sequences_where_that_is_known():
     plan = plan_sequences({60: 1000, 40: 1000, 50: 500, 25: 1000}, 100)
     assert sum(n for n, _ in plan) == 1500

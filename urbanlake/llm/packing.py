@@ -11,18 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.chunks import bare_chunks, shared_encoder
+from urbanlake.llm.chunks import bare_chunks, packed_ids, shared_word_encoder
 from urbanlake.llm.common import in_portions, map_columns, numbered, written
 
 #: Copies of each length in one sequence, longest first: ((length, copies), ...).
 Pattern = tuple[tuple[int, int], ...]
 
 
-def packed_ids(ids: list[int]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Every document's ids and a closing ``end_id``, cut into pieces of at most ``capacity``.
 
@@ -33,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     end = packed_ids([end_id])
 
     def start():
-        encoder = shared_encoder(spec.value, packed_ids)
+        encoder = shared_word_encoder(spec.value)
 
         def work(ids, texts):
             for a, b in in_portions(texts):
