@@ -128,53 +128,55 @@ def _with_classes(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("label", "set_id")).drop("label")
 
 
-def links_to_centres(compared: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) of sets with the centre of their family, one for each set at most.
+def family_centres(compared: DataFrame) -> DataFrame:
+    """The ``centre`` of each set's family, where it isn't the set itself.
 
     The centre of a token is the set with the fewest tokens of its own: copies differ from their
-    original in fewer places than from each other. A set is compared with the centre of most of
-    its tokens.
+    original in fewer places than from each other. A set belongs to the centre of most of its tokens.
     """
     rows = compared.select("set_id", "own", F.explode("prefix").alias("token"))
-    centres = rows.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("centre")).select("token", F.col("centre.set_id").alias("b"))
-    often = rows.join(centres, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("often"))
-    pairs = often.groupBy("a").agg(F.max(F.struct("often", "b")).alias("best")).select("a", "best.b")
+    centres = rows.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("least")).select("token", F.col("least.set_id").alias("centre"))
+    often = rows.join(centres, "token").where("set_id != centre").groupBy("set_id", "centre").agg(F.count(F.lit(1)).alias("often"))
+    return often.groupBy("set_id").agg(F.max(F.struct("often", "centre")).alias("best")).select("set_id", "best.centre")
+
+
+def links_to_centres(centres: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) of the sets that are similar to the centre of their family."""
     side = lambda name: whole.select(F.col("set_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(_similar(both, F.size("a_tokens"), F.size("b_tokens"), percent)).select("a", "b").distinct()
+    pairs = centres.select(F.col("set_id").alias("a"), F.col("centre").alias("b")).join(side("a"), "a").join(side("b"), "b")
+    return pairs.where(_similar(both, F.size("a_tokens"), F.size("b_tokens"), percent)).select("a", "b").distinct()
 
 
-def token_groups(compared: DataFrame) -> DataFrame:
-    """``compared`` with the ``group`` of each set and the number of its members.
+def token_groups(compared: DataFrame, centres: DataFrame) -> DataFrame:
+    """``compared`` with the ``family`` and ``group`` of each set.
 
-    Members of a class are together, other sets with those that share their rarest token. Large
-    families are dealt into several groups.
+    A class is a family; so are the sets around one centre that have no class yet. Large families
+    are dealt into several groups. Families are ordered by size, number and kind.
     """
     classes = compared.groupBy("class").agg(F.count(F.lit(1)).alias("members"))
-    rows = compared.join(classes, "class").withColumn("whole_class", F.col("members") > 1)
-    rows = rows.withColumn("family", F.when(F.col("whole_class"), F.col("class")).otherwise(F.get("prefix", F.lit(0))))
-    parts = rows.groupBy("whole_class", "family").agg(F.ceil(F.sum("n") / _GROUP_TOKENS).alias("parts"))
-    group = F.xxhash64("whole_class", "family", F.pmod(F.xxhash64("set_id"), "parts")).alias("group")
-    return rows.join(parts, ["whole_class", "family"]).select("set_id", "n", "class", "marks", "prefix", "whole_class", group)
+    rows = compared.join(classes, "class").join(centres, "set_id", "left").withColumn("whole_class", F.col("members") > 1)
+    rows = rows.withColumn("name", F.when(F.col("whole_class"), F.col("class")).otherwise(F.coalesce("centre", "set_id")))
+    families = rows.groupBy("whole_class", "name").agg(F.count(F.lit(1)).alias("size"), F.ceil(F.sum("n") / _GROUP_TOKENS).alias("parts"))
+    group = F.xxhash64("whole_class", "name", F.pmod(F.xxhash64("set_id"), "parts")).alias("group")
+    return rows.join(families, ["whole_class", "name"]).select("set_id", "n", "class", "marks", "prefix", F.struct("size", "name", "whole_class").alias("family"), group)
 
 
 def qualifying_groups(grouped: DataFrame, percent: int) -> DataFrame:
     """Pairs of a set (``set_id``) and a ``group`` that can hold similar sets of another class.
 
-    Both have a prefix token in common, and no more tokens of the set than it may lack lie
-    outside the union of the group's tokens. Of two groups, the sets of the smaller one ask.
+    Set and family have a prefix token in common, and no more tokens of the set than it may lack
+    lie outside the union of the group's tokens. Of two families, the sets of the lower one ask.
     """
+    asking = grouped.select("set_id", F.col("family").alias("own"), F.explode("prefix").alias("token"))
+    asked = grouped.select("family", F.explode("prefix").alias("token")).distinct()
+    others = (F.col("own") < F.col("family")) | ((F.col("own") == F.col("family")) & ~F.col("own.whole_class") & (F.col("own.size") > 1))
+    met = asking.join(asked, "token").where(others).select("set_id", "family").distinct()
+
     words = range(_COLUMNS // 64)
-    union = [F.bit_or(F.get("marks", F.lit(i))).alias(f"u{i}") for i in words]
-    groups = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("size"), *union)
-    sized = grouped.join(groups.select("group", "size"), "group")
-    order = F.struct("size", "group")
-    asking = sized.select("set_id", "class", order.alias("from"), F.explode("prefix").alias("token"))
-    only_class = F.when(F.col("whole_class"), F.col("class")).alias("only_class")
-    asked = sized.select("group", only_class, order.alias("to"), F.explode("prefix").alias("token")).distinct()
-    other = (F.col("from") < F.col("to")) | ((F.col("from") == F.col("to")) & (F.col("to.size") > 1))
-    met = asking.join(asked, "token").where(other & ~F.col("class").eqNullSafe(F.col("only_class")))
-    pairs = met.select("set_id", "group").distinct().join(grouped.select("set_id", "n", "marks"), "set_id").join(groups, "group")
+    groups = grouped.groupBy("family", "group").agg(*(F.bit_or(F.get("marks", F.lit(i))).alias(f"u{i}") for i in words))
+    sets = grouped.select("set_id", "n", "marks", F.col("family").alias("own"), F.col("group").alias("own_group"))
+    pairs = met.join(sets, "set_id").join(groups, "family").where((F.col("own") != F.col("family")) | (F.col("own_group") <= F.col("group")))
     outside = sum(F.bit_count(F.get("marks", F.lit(i)).bitwiseAND(F.bitwise_not(f"u{i}"))) for i in words)
     return pairs.where(outside <= F.col("n") - _needed(F.col("n"), percent)).select("set_id", "group")
 
@@ -245,12 +247,12 @@ def _links_in_groups(percent: int) -> Callable:
     return run
 
 
-def links_between_classes(compared: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def links_between_classes(compared: DataFrame, centres: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all classes of ``compared`` with similar members."""
     spark = compared.sparkSession
-    grouped = written(spark, token_groups(compared), "token_groups")
+    grouped = written(spark, token_groups(compared, centres), "token_groups")
     asking = written(spark, qualifying_groups(grouped, percent), "qualifying_groups")
-    members = grouped.select("set_id", "class", "n", F.col("group"))
+    members = grouped.select("set_id", "class", "n", "group")
     parts = asking.join(members.drop("group"), "set_id").groupBy("group").agg(F.ceil(F.sum("n") / _GROUP_TOKENS).cast("int").alias("parts"))
     columns = ["group", "part", "asks", "set_id", "class"]
     ask = asking.join(parts, "group").join(members.drop("group"), "set_id").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int")).withColumn("asks", F.lit(True))
@@ -280,8 +282,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     possible = written(spark, possible_sets(sets, homes, percent), "possible_sets")
     whole = written(spark, whole_sets(docs, possible, width), "whole_sets")
     compared = written(spark, prefixes(whole, percent), "prefixes")
-    links = written(spark, links_to_centres(compared, whole, percent), "links")
-    more = written(spark, links_between_classes(_with_classes(compared, components(links)), whole, percent), "links")
+    centres = written(spark, family_centres(compared), "centres")
+    links = written(spark, links_to_centres(centres, whole, percent), "links")
+    more = written(spark, links_between_classes(_with_classes(compared, components(links)), centres, whole, percent), "links")
     classes = components(links.union(more))
     classed = _with_classes(homes.select("set_id", "doc_id"), classes)
     first = classed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
