@@ -87,3 +87,10 @@ def test_vocabulary_covers_its_topics_and_can_be_replaced(spark):
     verdicts = lambda **terms: [r.verdict for r in judge_urls(pages, **terms).orderBy("page_id").collect()]
     assert verdicts() == ["block", "block", "allow", "allow"]
     assert verdicts(strict=("roses",), soft=("city", "adults")) == ["allow", "allow", "block", "block"]
+
+
+def test_pages_without_id_revisit_equal_ones(spark, scratch):
+    pages = spark.createDataFrame([(None, "http://a/", "x"), (4, "http://b/", "x"), (None, None, "y")], "page_id long, url string, html string")
+    write_archives(pages, f"{scratch}/archives")
+    rows = {(r.page_id, r.url, r.record_type, r.refers_to) for r in read_archives(spark, f"{scratch}/archives").collect()}
+    assert rows == {(None, "http://a/", "revisit", 4), (4, "http://b/", "response", None), (None, "urn:page:", "response", None)}

@@ -80,3 +80,9 @@ def test_odd_rows_have_a_class(odd_documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
     kept = keep_one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns and sorted(r.doc_id for r in kept.collect()) == list(range(10))
+
+
+def test_rows_without_id_or_with_a_shared_one_are_kept_if_their_text_is_new(spark):
+    texts = [(1, "one two"), (None, "one two"), (None, "three"), (None, "three"), (2, "four"), (2, "five"), (2, "five")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    assert sorted(r.text for r in keep_one_of_each(docs).collect()) == ["five", "four", "one two", "three"]

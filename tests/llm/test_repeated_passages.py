@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from urbanlake.llm.common import read_corpus
-from urbanlake.llm.suffixes import removed_repeats, widths, without_repeats
+from urbanlake.llm.suffixes import removed_repeats, repeats_and_passages, widths, without_passages, without_repeats
 
 
 def slow_removal(rows, length):
@@ -79,3 +79,23 @@ def test_the_pipeline_cuts_repeated_passages_of_over_50_words(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert [left[i] for i in range(6)] == [a + b for a, b in around[:4]] + texts[4:]
+
+
+def test_passages_of_very_short_words_are_found_by_their_words(spark, odd_documents, no_documents):
+    random.seed(9)
+    letters = lambda n: " ".join(random.choices("abcdefghijkl", k=n))
+    long, few, spaced = letters(51), letters(50), letters(60)
+    around = [(f"one{i} ", f" two{i}") for i in range(6)]
+    passages = [long, long, few, few, spaced, spaced.replace(" ", "\n")]
+    docs = spark.createDataFrame([(i, a + p + b) for i, ((a, b), p) in enumerate(zip(around, passages))], "doc_id long, text string")
+    want = {i: "".join(around[i]) if i not in (2, 3) else around[i][0] + few + around[i][1] for i in range(6)}
+    assert {r.doc_id: r.text for r in without_passages(docs).collect()} == want
+    told = {r.doc_id: (r.n_removed, r.n_passages, r.passage_bytes) for r in repeats_and_passages(docs).collect()}
+    assert told == {0: (0, 1, 101), 1: (0, 1, 101), 2: (0, 0, 0), 3: (0, 0, 0), 4: (0, 1, 119), 5: (0, 1, 119)}
+    assert repeats_and_passages(odd_documents).count() == odd_documents.count() and repeats_and_passages(no_documents).count() == 0
+
+
+def test_strings_are_the_same_when_passages_are_searched_first(spark, data_dir):
+    docs = read_corpus(spark, f"{data_dir}/sf0.001", "documents")
+    first = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert sorted(tuple(r) for r in repeats_and_passages(docs).select(first).collect()) == slow_removal([(r.doc_id, r.text) for r in docs.collect()], 400)

@@ -294,6 +294,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row, that of the smallest id, for each class of near duplicates."""
-    kept = near_duplicates(docs, width, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row, that of the smallest id, for each class of near duplicates.
+
+    Rows without id count as those of the largest ids, one for each text. Of rows that share an id,
+    one is kept for each different text.
+    """
+    text = F.xxhash64("text")
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text, 2) + F.lit(1 << 62))).withColumn("_text", text)
+    kept = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), width, percent).where("component_id = doc_id")
+    return named.join(kept.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)

@@ -61,8 +61,9 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What every document loses when strings of 400 bytes that occur twice are cut."""
-    return suffixes.removed_repeats(read_corpus(spark, root, "documents"))
+    """What every document loses when strings of 400 bytes that occur twice are cut, and its
+    repeated passages of over 50 words."""
+    return suffixes.repeats_and_passages(read_corpus(spark, root, "documents"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanlake.llm.common import in_portions, map_columns, small_batches, texts_of, written
-from urbanlake.llm.words import mixed
+from urbanlake.llm.words import ALPHANUMERIC, hashed_words, mixed
 
 #: The content that decides which position a window picks.
 _PICKED_BY = 32
+#: Passages of many words are searched as strings of so many bytes; those with fewer bytes by their words.
+_PASSAGE_BYTES = 160
 #: The longest substring that hashes tell apart.
 _LONGEST = 1_023
 _PLACE = np.uint64((1 << 28) - 1)
@@ -165,7 +167,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         ranked = _first_ranks(docs, length) if nodes is None else _next_ranks(docs, nodes, before, width, length)
         ranked = written(spark, ranked, "suffix_ranks")
         kinds = ranked.groupBy("core", "cover").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "lo", "hi")).alias("node"))
-        again = ranked.join(kinds.where("n > 1").select("core", "cover"), ["core", "cover"])
+        # From a written table, the join is free to split a rank that very many positions share.
+        repeated = written(spark, kinds.where("n > 1").select("core", "cover"), "repeated_ranks")
+        again = ranked.join(repeated, ["core", "cover"])
         spans.append(written(spark, again.select("doc_id", F.greatest("at", F.lit(0)).alias("begin"), (F.col("at") + (width - 1 + length)).alias("end")), "repeated_spans"))
         if width > 1:
             mixed_cores = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("covers")).where("covers > 1").select("core")
@@ -173,29 +177,76 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return reduce(DataFrame.unionAll, spans)
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` and the columns ``_begins`` and ``_ends`` of their repeated spans."""
-    found = repeated_spans(docs.where("doc_id is not null"), length).groupBy(F.col("doc_id").alias("_doc"))
-    spans = found.agg(F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends"))
+def short_passages(docs: DataFrame, words: int, length: int) -> DataFrame:
+    """Byte ranges (``doc_id``, ``begin``, ``end``) of runs of ``words`` words that occur twice and have under ``length`` bytes."""
+
+    def start():
+        def one(ids, texts):
+            raw = [(t or "").encode() for t in texts]
+            hashes, begins, ends = hashed_words(np.frombuffer(b" ".join(raw) + b" ", np.uint8), ALPHANUMERIC)
+            borders = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
+            text = np.searchsorted(borders, begins, side="right") - 1
+            first = np.arange(max(0, len(hashes) - words + 1))
+            last = first + words - 1
+            first = first[(text[first] == text[last]) & (ends[last] - begins[first] < length)]
+            rank = np.zeros(len(first), np.uint64)
+            for i in range(words):
+                rank = mixed(rank * np.uint64(3) + hashes[first + i])
+            begin = borders[text[first]]
+            return {"doc_id": [ids[t] for t in text[first]], "begin": begins[first] - begin, "end": ends[first + words - 1] - begin, "rank": rank.astype(np.int64)}
+
+        def work(ids, texts):
+            for a, b in in_portions(texts):
+                yield one(ids[a:b], texts[a:b])
+
+        return work
+
+    found = written(docs.sparkSession, map_columns(docs.select("doc_id", "text"), "doc_id long, begin int, end int, rank long", start), "short_passages")
+    repeated = written(docs.sparkSession, found.groupBy("rank").count().where("count > 1").select("rank"), "repeated_ranks")
+    return found.join(repeated, "rank").select("doc_id", "begin", "end")
+
+
+def _spans_by_document(docs: DataFrame, length: int, min_words: int = 0) -> DataFrame:
+    """The repeated spans of each document as lists: ``_doc``, ``_begins``, ``_ends``."""
+    named = docs.where("doc_id is not null")
+    found = repeated_spans(named, length)
+    if min_words:
+        found = found.unionByName(short_passages(named, min_words, length))
+    return found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends"))
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
 
 
-def cut_spans(raw: bytes, begins: list[int] | None, ends: list[int] | None, min_words: int = 0) -> tuple[bytes, int]:
-    """``raw`` without the spans, and the number of separate runs that were removed.
+def _covered(size: int, begins: list[int], ends: list[int]) -> np.ndarray:
+    """Which of ``size`` bytes the spans cover."""
+    steps = np.zeros(size + 1, np.int64)
+    np.add.at(steps, np.array(begins, np.int64), 1)
+    np.add.at(steps, np.minimum(np.array(ends, np.int64), size), -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def _runs(covered: np.ndarray) -> np.ndarray:
+    """Begin and end of every run of covered bytes."""
+    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+
+
+def repeated_runs(raw: bytes, begins: list[int] | None, ends: list[int] | None, min_words: int = 0) -> np.ndarray:
+    """Begin and end of the separate runs that the spans cover in ``raw``.
 
-    Runs of under 400 bytes and ``min_words`` words stay.
+    With ``min_words``, only runs of 400 bytes or so many words.
     """
-    if not begins:
-        return raw, 0
-    steps = np.zeros(len(raw) + 1, np.int64)
-    np.add.at(steps, begins, 1)
-    np.add.at(steps, np.minimum(ends, len(raw)), -1)
-    gone = np.cumsum(steps[:-1]) > 0
-    if min_words:
-        for begin, end in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
-            if end - begin < 400 and len(re.findall(r"\w+", raw[begin:end].decode(errors="ignore"))) < min_words:
-                gone[begin:end] = False
-    return np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
+    runs = _runs(_covered(len(raw), begins or [], ends or []))
+    if not min_words:
+        return runs
+    words = lambda run: len(re.findall(r"\w+", raw[slice(*run)].decode(errors="ignore")))
+    return runs[[run[1] - run[0] >= 400 or words(run) >= min_words for run in runs]] if len(runs) else runs
+
+
+def without_runs(raw: bytes, runs: np.ndarray) -> bytes:
+    borders = [0, *runs.ravel().tolist(), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(borders[::2], borders[1::2]))
 
 
 def removed_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -206,20 +257,51 @@ def removed_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     empty and shorter ones stay whole; repeated rows repeat each other. Rows without ``doc_id``
     are left out of the comparison and stay whole.
     """
+    return _removals(_with_spans(docs.select("doc_id", "text"), _spans_by_document(docs, length)))
+
+
+def _removals(rows: DataFrame, min_words: int = 0) -> DataFrame:
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
     def start():
-        def one(text, begins, ends):
+        def one(text, begins, ends, *passages):
             raw = (text or "").encode()
-            kept, runs = cut_spans(raw, begins, ends)
-            return len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest()
+            runs = repeated_runs(raw, begins, ends)
+            kept = without_runs(raw, runs)
+            found = [repeated_runs(raw, *passages, min_words)] if passages else []
+            return len(raw), len(raw) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), *(n for f in found for n in (len(f), int(np.diff(f).sum())))
 
         def work(ids, *columns):
-            return {"doc_id": ids, **dict(zip(("n_bytes", "n_removed", "n_spans", "kept_sha256"), zip(*map(one, *columns))))}
+            return {"doc_id": ids, **dict(zip(("n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passages", "passage_bytes"), zip(*map(one, *columns))))}
 
         return work
 
-    rows = _with_spans(docs.select("doc_id", "text"), length)
-    return map_columns(rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", start)
+    return map_columns(rows, schema + ", n_passages long, passage_bytes long" * bool(min_words), start)
+
+
+def repeats_and_passages(docs: DataFrame, length: int = 400, min_words: int = 51) -> DataFrame:
+    """The columns of ``removed_repeats``, and the repeated passages that ``without_repeats`` cuts
+    with ``min_words``: their number ``n_passages`` and size ``passage_bytes``.
+
+    These have fewer bytes than ``length`` as a rule and are searched first. A string of ``length``
+    bytes can only occur twice where they leave so long a run, so only such documents are searched
+    for it.
+    """
+    if length < _PASSAGE_BYTES:
+        raise ValueError(f"length must be {_PASSAGE_BYTES} bytes or more, not {length}")
+
+    def start():
+        def work(ids, begins, ends):
+            runs = (np.diff(_runs(_covered(max(e), b, e))) for b, e in zip(begins, ends))
+            return {"doc_id": ids, "longest": [int(r.max()) for r in runs]}
+
+        return work
+
+    passages = written(docs.sparkSession, _spans_by_document(docs, _PASSAGE_BYTES, min_words), "passages")
+    long = map_columns(passages, "doc_id long, longest long", start).where(F.col("longest") >= length).select("doc_id")
+    searched = docs.select("doc_id", "text").join(written(docs.sparkSession, long, "long_passages"), "doc_id", "left_semi")
+    rows = _with_spans(docs.select("doc_id", "text"), _spans_by_document(searched, length))
+    return _removals(_with_spans(rows, passages.withColumnsRenamed({"_begins": "_passage_begins", "_ends": "_passage_ends"})), min_words)
 
 
 def without_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataFrame:
@@ -227,17 +309,27 @@ def without_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> D
     that a cut runs through goes with it.
 
     With ``min_words``, a run of repeated strings goes only if it has so many words or, as in
-    scripts without spaces, 400 bytes.
+    scripts without spaces, 400 bytes. Runs of so many words are also found if they have fewer
+    bytes than ``length``.
     """
-    rows = _with_spans(docs, length)
+    rows = _with_spans(docs, _spans_by_document(docs, length, min_words))
     names, at = docs.columns, docs.columns.index("text")
 
+    def cut(text, begins, ends):
+        if not text or not begins:
+            return text
+        raw = text.encode()
+        return without_runs(raw, repeated_runs(raw, begins, ends, min_words)).decode(errors="ignore")
+
     def run(batches):
         for batch in small_batches(batches):
             *columns, begins, ends = batch.columns
-            spans = zip(columns[at].to_pylist(), begins.to_pylist(), ends.to_pylist())
-            kept = [cut_spans(t.encode(), a, b, min_words)[0].decode(errors="ignore") if t and a else t for t, a, b in spans]
-            columns[at] = pa.array(kept, pa.string())
+            columns[at] = pa.array(map(cut, columns[at].to_pylist(), begins.to_pylist(), ends.to_pylist()), pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return rows.mapInArrow(run, docs.schema)
+
+
+def without_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """``docs`` without the passages of ``min_words`` words or more that occur twice."""
+    return without_repeats(docs, _PASSAGE_BYTES, min_words)

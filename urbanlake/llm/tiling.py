@@ -16,32 +16,57 @@ from urbanlake.llm.common import in_portions, map_columns, small_batches
 from urbanlake.llm.words import ALPHANUMERIC, run_hashes, word_hashes
 
 
-def greedy_tiles(text_at: np.ndarray, item_at: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
+#: So many pairs of a text's and an item's equal word runs are looked at together.
+_PAIRS = 1 << 20
+
+
+def _outside(runs: np.ndarray, along: int, begin: int, words: int, min_words: int) -> np.ndarray:
+    """What is left of ``runs`` where they don't touch a tile of ``words`` words from ``begin``, in
+    the text (``along`` 0) or the item (1)."""
+    ahead = begin - runs[along]
+    left = np.clip(ahead - min_words + 1, 0, runs[2])
+    skip = np.clip(ahead + words, 0, runs[2])
+    parts = np.hstack([[runs[0], runs[1], left], [runs[0] + skip, runs[1] + skip, runs[2] - skip]])
+    return parts[:, parts[2] > 0]
+
+
+def greedy_tiles(runs: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches (text position, item position, words), longest first.
 
-    ``text_at`` and ``item_at`` are the positions where runs of ``min_words`` words have equal
-    hashes. Runs that follow each other on one diagonal are one match; each time the longest is
-    marked, and every run that touches it in text or item is out.
+    Each column of ``runs`` is a text position, an item position and the number of successive
+    positions from there on at which ``min_words`` words are equal. Each time the longest run is
+    marked, and whatever touches it in text or item is cut off the others.
     """
-    order = np.lexsort((text_at, text_at - item_at))
-    text_at, item_at = text_at[order], item_at[order]
     tiles = []
-    while len(text_at):
-        diagonal = text_at - item_at
-        breaks = np.flatnonzero((np.diff(text_at) != 1) | (np.diff(diagonal) != 0)) + 1
-        begins = np.concatenate([[0], breaks])
-        runs = np.diff(np.concatenate([begins, [len(text_at)]]))
-        longest = int(runs.argmax())
-        i, j, n = int(text_at[begins[longest]]), int(item_at[begins[longest]]), int(runs[longest]) + min_words - 1
-        tiles.append((i, j, n))
-        free = ((text_at + min_words <= i) | (text_at >= i + n)) & ((item_at + min_words <= j) | (item_at >= j + n))
-        text_at, item_at = text_at[free], item_at[free]
+    while runs.shape[1]:
+        runs = runs[:, np.lexsort((runs[0], runs[0] - runs[1]))]
+        i, j, n = (int(x) for x in runs[:, runs[2].argmax()])
+        tiles.append((i, j, n + min_words - 1))
+        for along, begin in enumerate((i, j)):
+            runs = _outside(runs, along, begin, n + min_words - 1, min_words)
     return tiles
 
 
+def _neighbours(runs: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
+    """The run before and after each of those at ``at``; ``none`` beyond the ``first`` and ``last`` of its text."""
+    before = np.where(at > first, runs[at - 1], np.uint64(none))
+    return before, np.where(at < last, runs[np.minimum(at + 1, len(runs) - 1)], np.uint64(none))
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from ``first`` to before ``last`` of each pair, and the pair's index."""
+    counts = last - first
+    pair = np.repeat(np.arange(len(first)), counts)
+    return np.arange(len(pair)) + (first - np.cumsum(counts) + counts)[pair], pair
+
+
 @dataclass(frozen=True)
 class SeedIndex:
-    """Every run of ``min_words`` words of a block of benchmark items, sorted by hash."""
+    """Every run of ``min_words`` words of a block of benchmark items, sorted by hash.
+
+    ``before`` and ``after`` are the runs beside it in its item. ``short`` has the items of fewer
+    words: for each number of words, their sorted hashes and indexes.
+    """
 
     min_words: int
     ids: list[int]
@@ -49,45 +74,88 @@ class SeedIndex:
     seeds: np.ndarray
     items: np.ndarray
     places: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
     present: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], min_words: int) -> SeedIndex:
         hashes, borders = word_hashes([t.lower().encode() for _, t in rows], ALPHANUMERIC)
+        sizes, short = np.diff(borders), {}
+        for words in range(1, min_words):
+            items = np.flatnonzero(sizes == words)
+            if len(items):
+                whole = run_hashes(hashes, words)[borders[items]]
+                short[words] = np.sort(whole), items[np.argsort(whole)]
         runs = run_hashes(hashes, min_words)
         item = np.searchsorted(borders, np.arange(len(runs)), side="right") - 1
         whole = np.arange(len(runs)) + min_words <= borders[item + 1] if len(runs) else np.zeros(0, bool)
         order = np.flatnonzero(whole)[np.argsort(runs[whole], kind="stable")]
+        item = item[order]
+        before, after = _neighbours(runs, order, borders[item], borders[item + 1] - min_words, 1)
         present = np.zeros(1 << 20, bool)
         present[(runs[order] >> np.uint64(44)).astype(np.int64)] = True
-        return cls(min_words, [i for i, _ in rows], np.diff(borders), runs[order], item[order], order - borders[item[order]], present)
+        return cls(min_words, [i for i, _ in rows], sizes, runs[order], item, order - borders[item], before, after, present, short)
 
     def matches(self, texts: list[str | None], min_share: float) -> list[tuple[int, int, int, int]]:
         """(text index, item index, tiles, words covered) where the tiles cover ``min_share`` of an item."""
         hashes, borders = word_hashes([(t or "").lower().encode() for t in texts], ALPHANUMERIC)
         runs = run_hashes(hashes, self.min_words)
         hits = np.flatnonzero(self.present[(runs >> np.uint64(44)).astype(np.int64)])
-        first, last = np.searchsorted(self.seeds, runs[hits]), np.searchsorted(self.seeds, runs[hits], side="right")
-        text = np.searchsorted(borders, hits, side="right") - 1
-        good = (last > first) & (hits + self.min_words <= borders[text + 1])
-        hits, first, last, text = hits[good], first[good], last[good], text[good]
-        found = []
+        hits, first, last, text = self._equal(runs, hits, borders, self.seeds, self.min_words)
+        before, after = _neighbours(runs, hits, borders[text], borders[text + 1] - self.min_words, 0)
+        found = self._short_matches(hashes, borders)
         for t in np.unique(text):
             rows = slice(*np.searchsorted(text, [t, t + 1]))
-            counts = last[rows] - first[rows]
-            seed = np.repeat(first[rows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            at, item, place = np.repeat(hits[rows] - borders[t], counts), self.items[seed], self.places[seed]
-            for i in np.unique(item):
-                own = item == i
-                touched = len(np.unique(place[own][:, None] + np.arange(self.min_words)))
-                if touched < min_share * self.sizes[i]:
+            equal = self._equal_runs(hits[rows] - borders[t], first[rows], last[rows], before[rows], after[rows])
+            for own in np.split(equal, np.flatnonzero(np.diff(equal[0])) + 1, axis=1):
+                i = own[0, 0]
+                touched = np.zeros(self.sizes[i] + 1, np.int64)
+                np.add.at(touched, own[2], 1)
+                np.add.at(touched, own[2] + own[3] + self.min_words - 1, -1)
+                if np.count_nonzero(np.cumsum(touched)) < min_share * self.sizes[i]:
                     continue
-                tiles = greedy_tiles(at[own], place[own], self.min_words)
+                tiles = greedy_tiles(own[1:], self.min_words)
                 covered = sum(n for _, _, n in tiles)
                 if covered >= min_share * self.sizes[i]:
                     found.append((int(t), int(i), len(tiles), covered))
         return found
 
+    @staticmethod
+    def _equal(runs: np.ndarray, hits: np.ndarray, borders: np.ndarray, seeds: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+        """Those of ``hits`` that lie within one text and equal ``seeds``: position, first and last equal seed, text."""
+        first, last = np.searchsorted(seeds, runs[hits]), np.searchsorted(seeds, runs[hits], side="right")
+        text = np.searchsorted(borders, hits, side="right") - 1
+        good = (last > first) & (hits + words <= borders[text + 1])
+        return hits[good], first[good], last[good], text[good]
+
+    def _equal_runs(self, at: np.ndarray, first: np.ndarray, last: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Maximal runs of equal words: item, text position, item position and length, by item.
+
+        Only their ends are kept of all pairs of equal seeds, so many repeats in both cost no memory.
+        """
+        ends = [], []
+        part = np.cumsum(last - first) // _PAIRS
+        for rows in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+            seed, row = _ranges(first[rows], last[rows])
+            row = rows[row]
+            for kept, own, other in zip(ends, (before, after), (self.before, self.after)):
+                edge = own[row] != other[seed]
+                kept.append(np.stack([self.items[seed[edge]], at[row[edge]], self.places[seed[edge]]]))
+        begin, end = (e[:, np.lexsort((e[1], e[1] - e[2], e[0]))] for e in map(np.hstack, ends))
+        return np.vstack([begin, end[1] - begin[1] + 1])
+
+    def _short_matches(self, hashes: np.ndarray, borders: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Items of under ``min_words`` words whose whole sequence stands in a text."""
+        found = set()
+        for words, (seeds, items) in self.short.items():
+            runs = run_hashes(hashes, words)
+            _, first, last, text = self._equal(runs, np.arange(len(runs)), borders, seeds, words)
+            for t, a, b in np.unique(np.stack([text, first, last]), axis=1).T.tolist():
+                found.update((t, int(i), 1, words) for i in items[a:b])
+        return sorted(found)
+
 
 def seed_blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iterator[Broadcast[SeedIndex]]:
     """Indexes over all items, each of about ``block_bytes`` bytes of text and broadcast.
@@ -108,8 +176,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6,
     are marked longest first, none overlapping another; an item is held if they cover
     ``min_share`` of its words. One row for each such pair: ``doc_id``, ``item_id``, ``n_tiles``,
     ``covered_words``, ``item_words``, ``coverage``. The benchmark is compared in blocks of
-    ``block_bytes``, each against all rows. Null texts, null item ids and items shorter than a
-    tile match nothing; repeated documents are reported each, repeated items once.
+    ``block_bytes``, each against all rows. Items shorter than a tile are held where all their
+    words stand in a row, so leave common words out of the benchmark. Null texts, null item ids
+    and items without words match nothing; repeated documents are reported each, repeated items once.
     """
     schema = "doc_id long, item_id long, n_tiles int, covered_words int, item_words int, coverage double"
     found = []

@@ -24,9 +24,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_member(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_member(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One gzip member with the record of a page; a revisit keeps the headers but no payload."""
     kind = "response" if refers_to is None else "revisit"
+    page_id = "" if page_id is None else page_id
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + (payload if refers_to is None else b"")
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else f"urn:page:{page_id}"
@@ -52,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
 
     Of records with equal payloads of at least ``min_bytes`` bytes, that with the largest
     ``page_id`` is the response and the others revisit it. Null html is an empty payload; rows
-    that repeat the response's id are responses too.
+    that repeat the response's id are responses too. Rows without ``page_id`` revisit the others.
 
     Spark's text writer commits the files, so they can lie in any store and a repeated task
     leaves no half-written archive. It ends each row with a separator: here a zero byte, which
@@ -61,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
     payload = F.coalesce("html", F.lit("")).cast("binary")
     told = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     newest = told.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("response"))
-    rows = told.join(newest, "digest", "left").select("page_id", "url", "payload", F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
+    rows = told.join(newest, "digest", "left").select("page_id", "url", "payload", F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response")).alias("refers_to"))
 
     def start():
         def work(*columns):
@@ -157,7 +158,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -
         def row(record):
             warc, http, payload = parse_record(record)
             revisit = warc["WARC-Type"] == "revisit"
-            number = lambda name: int(warc[name].strip("<>").rpartition(":")[2])
+            number = lambda name: int(n) if (n := warc[name].strip("<>").rpartition(":")[2]) else None
             return {
                 "page_id": [number("WARC-Record-ID")],
                 "url": [warc["WARC-Target-URI"]],
