@@ -21,11 +21,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents without the passages of over 50 words that occur twice.
-
-    So many words have 160 bytes or more, except in rare runs of very short ones.
-    """
-    return suffixes.without_repeats(docs, length=160, min_words=51).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents without the passages of over 50 words that occur twice; ``n_chars`` follows the text."""
+    cut = suffixes.without_passages(docs, min_words=51)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
