@@ -73,8 +73,12 @@ SAMPLE_STREAM_LIMIT = 5
 ALERT_CLOSURES = 3
 ALERT_STATIONS = 4
 ALERT_LIMIT = 6
-ALERT_TIMEZONE = "Europe/Berlin"
+CITY_TIMEZONE = "Europe/Berlin"
 
 # Map layers shown from 2023 on in the annual domain count.
 GEO_LAYERS = 2
 GEO_LAYERS_SINCE = 2023
+
+# ---- distances -------------------------------------------------------------------------------
+
+EARTH_RADIUS_M = 6_371_000.0

@@ -7,6 +7,8 @@ large share of all readings is spread over many tasks.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -86,3 +88,39 @@ def station_turnover(staged: DataFrame) -> DataFrame:
         )
         .select("datastream_id", "hour", "taken", "returned", "readings", F.col("_last.available_bikes").alias("closing_bikes"))
     )
+
+
+def feed_outages(silver: DataFrame, sources: DataFrame, as_of: datetime, stale_minutes: float = config.STALE_MINUTES) -> DataFrame:
+    """Stretches of over ``stale_minutes`` without a reading, up to ``as_of``, of each channel whose feed has a cadence.
+
+    ``outage_end`` is null where the channel is still silent. ``due_readings`` is what the cadence
+    promised in the meantime. Any reading with a time is a sign of life. Stretches within a day come
+    from that day's readings, longer ones from a table of one row per channel and day.
+    """
+    # One row per feed, so broadcasting the cadences is bounded.
+    cadence = F.broadcast(sources.where("cadence_minutes is not null").select(F.col("source_id").alias("source"), "cadence_minutes"))
+    readings = silver.where(F.col("observed_at") < F.lit(as_of)).join(cadence, "source").select("source", "datastream_id", "cadence_minutes", "observed_at", F.to_date("observed_at").alias("_day"))
+    channel = ["source", "datastream_id", "cadence_minutes"]
+    within = Window.partitionBy(*channel, "_day").orderBy("observed_at")
+    same_day = readings.select(*channel, F.col("observed_at").alias("outage_start"), F.lead("observed_at").over(within).alias("outage_end")).where("outage_end is not null")
+    days = readings.groupBy(*channel, "_day").agg(F.min("observed_at").alias("_first"), F.max("observed_at").alias("outage_start"))
+    next_day = days.select(*channel, "outage_start", F.lead("_first").over(Window.partitionBy(*channel).orderBy("_day")).alias("outage_end"))
+    silent = X.epoch_micros(F.coalesce("outage_end", F.lit(as_of))) - X.epoch_micros(F.col("outage_start"))
+    outages = same_day.unionByName(next_day).withColumn("minutes", silent / 6e7).where(F.col("minutes") > stale_minutes)
+    due = F.floor(F.col("minutes") / F.nullif("cadence_minutes", F.lit(0))).cast("bigint")
+    return outages.select("source", "datastream_id", "outage_start", "outage_end", "minutes", due.alias("due_readings"))
+
+
+def usual_volumes(counted: DataFrame, zone: str = config.CITY_TIMEZONE) -> DataFrame:
+    """Each counted hour beside the median of its counter at the same weekday and hour of local time.
+
+    ``flow`` is the volume per interval, so that missing intervals don't lower it. A group holds one
+    hour a week (two when clocks are set back), so it stays small however long the history is.
+    """
+    local = F.from_utc_timestamp("hour", zone)
+    hours = counted.select(
+        "source", "datastream_id", "hour", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("local_hour"), (F.col("volume") / F.col("intervals")).alias("flow")
+    )
+    alike = Window.partitionBy("source", "datastream_id", "weekday", "local_hour")
+    usual = hours.withColumn("usual_flow", F.median("flow").over(alike)).withColumn("hours", F.count(F.lit(1)).over(alike))
+    return usual.withColumn("ratio", F.col("flow") / F.nullif("usual_flow", F.lit(0.0)))

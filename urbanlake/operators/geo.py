@@ -157,22 +157,30 @@ def rejected_features(features: DataFrame) -> DataFrame:
     return fresh.where(n == 0).select("layer", "collection", "position", "feature_id", F.lit("no coordinates").alias("reason"))
 
 
+def _box_cells(lon: Column, lat: Column, level: Column) -> tuple[Column, Column]:
+    """The grid cell of a place; a cell of level n has an edge of 360 / 2^n degrees."""
+    return tuple(F.floor(v * F.pow(F.lit(2.0), level) / 360).alias(n) for v, n in ((lon, "_x"), (lat, "_y")))
+
+
 def viewport_counts(points: DataFrame, boxes=config.VIEWPORT_BOXES) -> DataFrame:
     """Stations inside each box (edges included); 0 when none.
 
-    Boxes are a short parameter list, broadcast to a range join over the points.
+    ``boxes`` is a list or a table of ``box``, ``min_lon``, ``max_lon``, ``min_lat``, ``max_lat`` of any
+    length. A box lies in at most four cells of the grid whose cells are just larger than it. It
+    meets the points of these cells, which are then compared exactly.
     """
-    spark = points.sparkSession
-    bx = spark.createDataFrame(list(boxes), "box string, min_lon double, max_lon double, min_lat double, max_lat double")
-    inside = points.join(
-        F.broadcast(bx),
-        F.col("longitude").between(F.col("min_lon"), F.col("max_lon"))
-        & F.col("latitude").between(F.col("min_lat"), F.col("max_lat")),
-    )
-    counts = inside.groupBy("box").agg(F.count(F.lit(1)).alias("stations"))
-    return bx.select("box").join(counts, "box", "left").select(
-        "box", F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations")
-    )
+    schema = "box string, min_lon double, max_lon double, min_lat double, max_lat double"
+    bx = boxes if isinstance(boxes, DataFrame) else points.sparkSession.createDataFrame(list(boxes), schema)
+    edge = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"), F.lit(1e-6))
+    levelled = bx.withColumn("_level", F.floor(F.log2(F.lit(360.0) / edge)).cast("int"))
+    (x1, y1), (x2, y2) = (_box_cells(F.col(f"{m}_lon"), F.col(f"{m}_lat"), F.col("_level")) for m in ("min", "max"))
+    cells = levelled.where("min_lon <= max_lon and min_lat <= max_lat").withColumn("_x", F.explode(F.sequence(x1, x2))).withColumn("_y", F.explode(F.sequence(y1, y2)))
+    levels = [r[0] for r in levelled.select("_level").distinct().collect() if r[0] is not None]  # at most 29, of any number of boxes
+    placed = points.select("longitude", "latitude", F.explode(F.lit(levels or [0])).alias("_level"))
+    placed = placed.select("longitude", "latitude", "_level", *_box_cells(F.col("longitude"), F.col("latitude"), F.col("_level")))
+    inside = F.col("longitude").between(F.col("min_lon"), F.col("max_lon")) & F.col("latitude").between(F.col("min_lat"), F.col("max_lat"))
+    counts = placed.join(cells, ["_level", "_x", "_y"]).where(inside).groupBy("box").agg(F.count(F.lit(1)).alias("stations"))
+    return bx.select("box").join(counts, "box", "left").select("box", F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"))
 
 
 def mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
@@ -329,7 +337,7 @@ def operational_alerts(
     closures: int = config.ALERT_CLOSURES,
     station_alerts: int = config.ALERT_STATIONS,
     limit: int = config.ALERT_LIMIT,
-    tz: str = config.ALERT_TIMEZONE,
+    tz: str = config.CITY_TIMEZONE,
 ) -> DataFrame:
     """Up to ``closures`` road closures in input order, then up to ``station_alerts`` empty or
     stale stations in id order; the first ``limit`` of the list, numbered from 1."""

@@ -7,7 +7,10 @@ never over raw observations; raw top-n uses a group limit applied before the shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlake import config
@@ -55,14 +58,18 @@ def candidate_history(candidates: DataFrame, silver: DataFrame, n: int = 288) ->
     return recent.select("datastream_id", "rank", "observation_id", "observed_at", "numeric_result")
 
 
-def hourly_history(readings: DataFrame, keys: list[str] | tuple = (), hours: int = 24) -> DataFrame:
-    """Hourly mean (halves to even) and count of readings with a time and a value; only the
-    latest ``hours`` non-empty hours per key, gaps not filled."""
+def hourly_means(readings: DataFrame, keys: list[str] | tuple = ()) -> DataFrame:
+    """Hourly mean (halves to even) and count of readings with a time and a value; gaps not filled."""
     rows = readings.where(F.col("observed_at").isNotNull() & F.col("numeric_result").isNotNull())
-    hourly = rows.groupBy(*keys, F.date_trunc("hour", "observed_at").alias("hour")).agg(
+    return rows.groupBy(*keys, F.date_trunc("hour", "observed_at").alias("hour")).agg(
         X.half_even(F.avg("numeric_result")).cast("bigint").alias("available_bikes"),
         F.count(F.lit(1)).alias("observations"),
     )
+
+
+def hourly_history(readings: DataFrame, keys: list[str] | tuple = (), hours: int = 24) -> DataFrame:
+    """The ``hourly_means`` of only the latest ``hours`` non-empty hours per key."""
+    hourly = hourly_means(readings, keys)
     if not keys:
         return hourly.orderBy(F.col("hour").desc()).limit(hours)
     w = Window.partitionBy(*keys).orderBy(F.col("hour").desc())
@@ -96,12 +103,14 @@ def _series(mart: DataFrame) -> DataFrame:
     )
 
 
-def forecast_backtest(series: DataFrame, keys: list[str], window: int = config.FORECAST_WINDOW) -> DataFrame:
+def forecast_backtest(
+    series: DataFrame, keys: list[str], window: int = config.FORECAST_WINDOW, rounding: Callable[[Column], Column] = X.half_even
+) -> DataFrame:
     """Rolling-origin back-test of the ``window``-point moving average per key.
 
     ``series`` has ``keys``, ``hour`` and ``value``. Points with a full preceding window are
     predicted; mae is their mean absolute error (0 without points); confidence is
-    ``clamp(half_even(100 - mae / max(m, 1) * 100), 72, 98)``.
+    ``clamp(rounding(100 - mae / max(m, 1) * 100), 72, 98)``.
     """
     w = Window.partitionBy(*keys).orderBy("hour")
     frame = w.rowsBetween(-window, -1)
@@ -120,7 +129,7 @@ def forecast_backtest(series: DataFrame, keys: list[str], window: int = config.F
     )
     mae = F.coalesce(F.col("_mae"), F.lit(0.0))
     m = F.when(F.col("backtest_points") > 0, F.col("_m_points")).otherwise(F.col("_m_all"))
-    conf = F.least(F.lit(98.0), F.greatest(F.lit(72.0), X.half_even(F.lit(100.0) - mae / F.greatest(m, F.lit(1.0)) * 100)))
+    conf = F.least(F.lit(98.0), F.greatest(F.lit(72.0), rounding(F.lit(100.0) - mae / F.greatest(m, F.lit(1.0)) * 100)))
     return agg.select(*keys, "backtest_points", mae.alias("mae"), conf.cast("int").alias("confidence"))
 
 
@@ -194,3 +203,23 @@ def drift_forecast(
 def channel_series(mart: DataFrame) -> DataFrame:
     """Each channel's hourly series from the mart: (datastream_id, hour, value)."""
     return _series(mart)
+
+
+def station_forecasts(stations: DataFrame, readings: DataFrame, as_of: datetime, horizon: int = config.FORECAST_HORIZON) -> DataFrame:
+    """Drift forecast and back-test of every station (``id``) from its own complete hourly history.
+
+    One row per station and step. A station without readings is forecast empty from ``as_of`` on.
+    """
+    key = ["datastream_id"]
+    series = hourly_means(readings, key).select("datastream_id", "hour", F.col("available_bikes").cast("double").alias("value"))
+    tested = forecast_backtest(series, key, rounding=X.half_up)
+    steps = stations.select(F.col("id").alias("datastream_id"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    return steps.join(drift_forecast(series, key, horizon), [*key, "step"], "left").join(tested, key, "left").select(
+        "datastream_id",
+        "step",
+        F.coalesce("hour", F.timestamp_add("HOUR", F.col("step"), F.lit(as_of))).alias("hour"),
+        F.coalesce("value", F.lit(0)).cast("bigint").alias("value"),
+        F.coalesce("mae", F.lit(0.0)).alias("mae"),
+        F.coalesce("backtest_points", F.lit(0)).cast("bigint").alias("backtest_points"),
+        F.coalesce("confidence", F.lit(98)).cast("int").alias("confidence"),
+    )

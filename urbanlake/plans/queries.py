@@ -19,6 +19,7 @@ from urbanlake.operators import backfill as BF
 from urbanlake.operators import catalog as C
 from urbanlake.operators import geo as G
 from urbanlake.operators import lakehouse as LH
+from urbanlake.operators import nearest as NP
 from urbanlake.operators import quality as Q
 from urbanlake.operators import sampling as SM
 from urbanlake.operators import series as SE
@@ -284,6 +285,22 @@ def station_turnover(spark, root):
     return A.station_turnover(staged(spark, root))
 
 
+def feed_outages(spark, root):
+    """Silent stretches of every scheduled channel, with the readings due in them."""
+    return A.feed_outages(silver(spark, root), Tables(spark, root).sources, AS_OF)
+
+
+def counter_usual_volume(spark, root):
+    """Every counted hour beside its counter's usual traffic at that weekday and hour."""
+    return A.usual_volumes(counter_hourly_volume(spark, root))
+
+
+def station_history_forecasts(spark, root):
+    """Back-test and twelve-hour drift forecast of every bike station."""
+    bikes = silver(spark, root).where(F.col("source") == config.BIKE_SOURCE)
+    return SE.station_forecasts(stations(spark, root), bikes, AS_OF)
+
+
 # ---- map layers -----------------------------------------------------------------------------
 
 
@@ -307,6 +324,12 @@ def viewport_counts(spark, root):
     return G.viewport_counts(stations(spark, root))
 
 
+def nearest_transit_stop(spark, root):
+    """The nearest public-transport stop of every bike station and its distance."""
+    stops = layers(spark, root).where("layer = 'transit'").withColumnRenamed("title", "stop_name")
+    return NP.nearest_place(stations(spark, root), stops, ["collection", "position"], ["collection", "position", "stop_name"])
+
+
 def point_clusters(spark, root):
     return G.point_clusters(stations(spark, root))
 
@@ -347,7 +370,11 @@ def hourly_station_availability(spark, root):
 
 
 def model_tests(spark, root):
-    return Q.model_tests(staged(spark, root), mart(spark, root))
+    """Staging is written once; the mart and all tests start from the table."""
+    path = run_folder(spark, "model_tests")
+    table_write(staged(spark, root), path)
+    written = spark.read.parquet(path)
+    return Q.model_tests(written, LH.hourly_availability(written))
 
 
 def gated_refresh(spark, root):

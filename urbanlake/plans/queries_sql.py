@@ -309,7 +309,27 @@ SELECT datastream_id, observed_hour AS hour, CAST(coalesce(sum(greatest(-change,
   last(available_bikes ORDER BY observed_at, observation_id) AS closing_bikes
 FROM moved GROUP BY 1, 2"""
 
+FEED_OUTAGES_SQL = f"""
+WITH gaps AS (
+  SELECT source, datastream_id, cadence_minutes, observed_at AS outage_start,
+    lead(observed_at) OVER (PARTITION BY source, datastream_id ORDER BY observed_at) AS outage_end,
+    (epoch_us(coalesce(outage_end, TIMESTAMPTZ '2026-08-01 00:00:00+00')) - epoch_us(observed_at)) / 6e7 AS minutes
+  FROM ({COMPACT_SILVER_SQL}) JOIN sources ON source_id = source
+  WHERE cadence_minutes IS NOT NULL AND observed_at < TIMESTAMPTZ '2026-08-01 00:00:00+00')
+SELECT source, datastream_id, outage_start, outage_end, minutes, CAST(floor(minutes / cadence_minutes) AS BIGINT) AS due_readings
+FROM gaps WHERE minutes > 180"""
+
+COUNTER_USUAL_VOLUME_SQL = f"""
+WITH flows AS (
+  SELECT source, datastream_id, hour, CAST(isodow(timezone('Europe/Berlin', hour)) AS INTEGER) AS weekday,
+    CAST(hour(timezone('Europe/Berlin', hour)) AS INTEGER) AS local_hour, volume / intervals AS flow
+  FROM ({COUNTER_HOURLY_VOLUME_SQL}))
+SELECT *, median(flow) OVER alike AS usual_flow, count(*) OVER alike AS hours, flow / nullif(median(flow) OVER alike, 0) AS ratio
+FROM flows WINDOW alike AS (PARTITION BY source, datastream_id, weekday, local_hour)"""
+
 ALL = {
+    "feed_outages": FEED_OUTAGES_SQL,
+    "counter_usual_volume": COUNTER_USUAL_VOLUME_SQL,
     "charge_point_utilisation": CHARGE_POINT_UTILISATION_SQL,
     "counter_hourly_volume": COUNTER_HOURLY_VOLUME_SQL,
     "station_turnover": STATION_TURNOVER_SQL,
