@@ -28,6 +28,7 @@ from urbanlake.plans import backfill as BFJ
 from urbanlake.plans import refresh as R
 from urbanlake.plans import sample as SMJ
 from urbanlake.plans import serving as SV
+from urbanlake.plans.availability import forecast_availability
 from urbanlake.plans.page_ingest import PageIngest
 from urbanlake.session import run_folder, work_root
 from urbanlake.sources.writers import table_write
@@ -39,6 +40,7 @@ from urbanlake.streaming import jobs as SJ
 AS_OF = datetime(2026, 8, 1, tzinfo=timezone.utc)
 RANGE_START = datetime(2026, 6, 1, tzinfo=timezone.utc)
 RANGE_END = datetime(2026, 7, 1, tzinfo=timezone.utc)
+LAST_WEEK = datetime(2026, 7, 25, tzinfo=timezone.utc)
 ANNUAL_YEARS = range(2018, 2027)
 
 
@@ -273,6 +275,11 @@ def station_drift_forecasts(spark, root):
 # ---- activity -------------------------------------------------------------------------------
 
 
+def availability_model(spark, root):
+    """Hourly forecasts of the last week by a model trained on the weeks before."""
+    return forecast_availability(SE.channel_series(mart(spark, root)), LAST_WEEK, run_folder(spark, "availability_model"))
+
+
 def charge_point_utilisation(spark, root):
     return A.status_durations(silver(spark, root))
 
