@@ -51,14 +51,28 @@ def test_emptied_partitions_disappear_and_stations_fall_back_to_history(spark, h
 def test_keys_are_looked_up_in_the_folders_of_their_ids(spark, handler):
     far = 5 * M.ID_RANGE
     handler(bronze(spark, [(1, 7, 4, "2026-05-01T10:00:00Z"), (far, 7, 4, "2026-06-01T10:00:00Z")]), 0)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     found = M.known_places(spark, LH.compact(bronze(spark, [(far, 7, 5, "2026-07-01T10:00:00Z")])), f"{handler.paths.silver}_keys")
     assert [(r.observation_id, r.year, r.month) for r in found.collect()] == [(far, 2026, 6)]
-    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     plan = found._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert re.search(r"PartitionFilters: \[[^\]]*id_range#\d+L = 5", plan)
 
 
+def test_the_first_batch_is_written_once_and_completes_what_a_crash_left(spark, scratch):
+    rows = [(1, 7, 4, "2026-05-01T10:00:00Z"), (2, 7, 5, "2026-06-01T10:00:00Z"), (2, 7, 5, "2026-06-01T10:00:00Z")]
+    silver, expected = f"{scratch}/silver", rows_of_spark(LH.compact(bronze(spark, rows)))
+    steps = M.BatchSteps(spark, f"{scratch}/steps")
+    result = M.merge_into_silver(spark, bronze(spark, rows), silver, steps)
+    assert not os.path.exists(steps.path)
+    assert result.affected == [("bike-share", 2026, 5), ("bike-share", 2026, 6)] and result.old_versions.isEmpty()
+    assert rows_of_spark(result.new_versions) == expected
+    # One partition was written before a crash, and no keys.
+    LH.compact(bronze(spark, rows[:1])).write.partitionBy(*M.SILVER_PARTS).parquet(f"{scratch}/half")
+    M.merge_into_silver(spark, bronze(spark, rows), f"{scratch}/half", M.BatchSteps(spark, f"{scratch}/again"))
+    assert rows_of_spark(spark.read.schema(schemas.SILVER).parquet(f"{scratch}/half").select(*LH.SILVER_COLUMNS)) == expected
+
+
 def test_silver_built_by_a_batch_job_gets_its_keys(spark, handler):
     from urbanlake.sources.writers import silver_write
 
