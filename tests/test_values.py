@@ -18,6 +18,7 @@ from urbanlake.plans import refresh as R
 from urbanlake.plans import sample as SMJ
 from urbanlake.plans import serving as SV
 from urbanlake.sources.bronze import bronze_scan, bronze_write
+from urbanlake.sources.tables import TASK_BYTES, Tables
 from urbanlake.streaming import jobs as SJ
 
 UTC = timezone.utc
@@ -55,6 +56,20 @@ def test_both_bronze_layouts_are_read_with_source_and_window_from_the_path(spark
     assert names == {f"/source={s}/year=2026/month=06" for s in ("bike-share", "motor-traffic")} | {"/source=bike-share/year=2026/month=06/stream_id=7"}
 
 
+def test_a_task_reads_a_bounded_part_of_large_tables(spark, scratch):
+    name, records = "spark.sql.files.maxPartitionBytes", [(i, "bike-share", 7) for i in range(9)]
+    table = spark.createDataFrame(records, "observation_id long, source string, datastream_id long")
+    table.write.parquet(f"{scratch}/landed_observations.parquet")
+    before = spark.conf.get(name)
+    try:
+        for given, kept in (("128m", str(TASK_BYTES)), ("16m", "16m")):
+            spark.conf.set(name, given)
+            assert Tables(spark, scratch).landed_observations.count() == 9
+            assert spark.conf.get(name).removesuffix("b") == kept
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_ingest_stream_takes_each_file_once(spark, scratch):
     landing, bronze, checkpoint = (f"{scratch}/{name}" for name in ("landing", "bronze", "checkpoint"))
     for i in (1, 2):
