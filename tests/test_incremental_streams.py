@@ -73,6 +73,14 @@ def test_the_first_batch_is_written_once_and_completes_what_a_crash_left(spark,
     assert rows_of_spark(spark.read.schema(schemas.SILVER).parquet(f"{scratch}/half").select(*LH.SILVER_COLUMNS)) == expected
 
 
+def test_an_upsert_does_not_keep_the_versions_it_replaces(spark, scratch):
+    M.merge_into_silver(spark, bronze(spark, [(1, 7, 4, "2026-05-01T10:00:00Z")]), f"{scratch}/silver", M.BatchSteps(spark, f"{scratch}/first"))
+    steps = M.BatchSteps(spark, f"{scratch}/second")
+    correction = bronze(spark, [(1, 7, 9, "2026-06-01T10:00:00Z")], "2026-07-02T00:00:00Z")
+    result = M.merge_into_silver(spark, correction, f"{scratch}/silver", steps, keep_old=False)
+    assert not os.path.exists(f"{steps.path}/old-0") and [(r.month, r.numeric_result) for r in result.new_versions.collect()] == [(6, 9.0)]
+
+
 def test_silver_built_by_a_batch_job_gets_its_keys(spark, handler):
     from urbanlake.sources.writers import silver_write
 
