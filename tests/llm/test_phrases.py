@@ -1,6 +1,10 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from urbanlake.llm import phrases
 from urbanlake.llm.phrases import collocations
@@ -71,3 +75,11 @@ def test_stripes_merge_across_batches_and_parts(spark, monkeypatch):
 
 def test_an_empty_table_has_no_collocations(spark, no_documents):
     assert collocations(no_documents).isEmpty()
+
+
+def test_a_task_combines_a_bounded_number_of_phrases():
+    texts = pa.array([" ".join(map(str, range(i, i + 1000))) for i in range(1600)])
+    batches = iter(pa.RecordBatch.from_arrays([pa.nulls(100, pa.string()), texts[i : i + 100]], ["lang", "text"]) for i in range(0, 1600, 100))
+    all_common = SimpleNamespace(value=b"\xff" * (phrases.FLAGS // 8))
+    sizes = [int(np.sum(stripes.column(3).flatten().to_numpy())) for stripes in phrases._texts_to_stripes(2, 0, all_common, np.zeros(0, np.uint64))(batches)]
+    assert sum(sizes) == 1600 * 999 and max(sizes) < 1_000_000

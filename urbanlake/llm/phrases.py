@@ -126,8 +126,11 @@ def _stripes(phrases: np.ndarray, times: np.ndarray, hot: np.ndarray) -> pa.Reco
     return pa.RecordBatch.from_arrays([_packed(prefixes[new]), pa.array(part[new]), follow, pa.ListArray.from_arrays(borders, pa.array(times[order]))], ["prefix", "part", "words", "times"])
 
 
-def _texts_to_stripes(length: int, seed: int, flags: Broadcast, hot: np.ndarray, at_once: int = 2_000_000) -> Callable:
-    """Stripes of the phrases of ``length`` words whose two shorter parts may be frequent."""
+def _texts_to_stripes(length: int, seed: int, flags: Broadcast, hot: np.ndarray, at_once: int = 750_000) -> Callable:
+    """Stripes of the phrases of ``length`` words whose two shorter parts may be frequent.
+
+    A task combines ``at_once`` phrases or little more at a time, which takes about 200 bytes for each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.frombuffer(flags.value, np.uint8)
