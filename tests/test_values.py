@@ -70,6 +70,25 @@ def test_a_task_reads_a_bounded_part_of_large_tables(spark, scratch):
         spark.conf.set(name, before)
 
 
+def test_shuffled_parts_stay_small_as_tables_grow(spark, scratch, monkeypatch):
+    size, number = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.range(9).selectExpr("id AS observation_id").write.parquet(f"{scratch}/landed_observations.parquet")
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "64m")
+        monkeypatch.setattr("urbanlake.sources.tables.SHUFFLE_SHARE", 1)
+        assert Tables(spark, scratch).landed_observations.count() == 9
+        assert spark.conf.get(size).removesuffix("b") == str(TASK_BYTES)
+        raised = int(spark.conf.get(number))
+        assert raised > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        monkeypatch.undo()
+        assert Tables(spark, scratch).landed_observations.count() == 9
+        assert int(spark.conf.get(number)) == raised
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset(number)
+
+
 def test_ingest_stream_takes_each_file_once(spark, scratch):
     landing, bronze, checkpoint = (f"{scratch}/{name}" for name in ("landing", "bronze", "checkpoint"))
     for i in (1, 2):
