@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 from collections import Counter
 
@@ -6,7 +7,8 @@ import pytest
 
 import corpus_pipeline
 from urbanlake.llm.common import read_corpus
-from urbanlake.llm.suffixes import removed_repeats, repeats_and_passages, widths, without_passages, without_repeats
+from urbanlake.llm.suffixes import removed_repeats, repeated_spans, repeats_and_passages, widths, without_passages, without_repeats
+from urbanlake.session import work_root
 
 
 def slow_removal(rows, length):
@@ -48,6 +50,13 @@ def test_passages_at_any_place_and_of_border_lengths(spark):
     assert cut.columns == docs.columns and left[0] == "" and left[len(texts) - 2] is None and left[500] == ""
 
 
+def test_ranks_are_removed_when_their_round_ends(spark, odd_documents):
+    folder = f"{work_root(spark).removeprefix('file:')}/urbanlake/suffix_ranks"
+    there = lambda: set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    before = there()
+    assert repeated_spans(odd_documents).count() > 0 and there() == before
+
+
 def test_odd_rows(odd_documents, no_documents):
     got = {r.doc_id: (r.n_bytes, r.n_removed) for r in removed_repeats(odd_documents).collect()}
     assert got[1] == (0, 0) and got[8] == (15_000, 15_000) and got[9] == (5_000, 5_000) and got[None] == (1, 0)

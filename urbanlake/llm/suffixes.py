@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.llm.common import in_portions, map_columns, small_batches, texts_of, written
+from urbanlake.llm.common import Scratch, in_portions, map_columns, small_batches, texts_of, written
 from urbanlake.llm.words import ALPHANUMERIC, hashed_words, mixed
 
 #: The content that decides which position a window picks.
@@ -161,19 +161,24 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     A round's row stands for several successive positions. If all its positions cover occurs
     elsewhere, all are repeated. If what they have in common occurs nowhere else, none is. Otherwise
     they are split for the next round; of rows that cover equal text, one goes on for all.
+
+    Most rows have nothing in common with others and are dropped by one count. A round's tables are
+    removed when it ends; its spans and the rows to split stay.
     """
     spark, spans, nodes, before = docs.sparkSession, [], None, None
     for width in widths(length):
+        scratch = Scratch(spark, "suffix_ranks")
         ranked = _first_ranks(docs, length) if nodes is None else _next_ranks(docs, nodes, before, width, length)
-        ranked = written(spark, ranked, "suffix_ranks")
-        kinds = ranked.groupBy("core", "cover").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "lo", "hi")).alias("node"))
+        ranked = scratch.written(ranked, "ranked")
+        cores = ranked.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("cover") != F.max("cover")).alias("differ"))
         # From a written table, the join is free to split a rank that very many positions share.
-        repeated = written(spark, kinds.where("n > 1").select("core", "cover"), "repeated_ranks")
-        again = ranked.join(repeated, ["core", "cover"])
+        shared = scratch.written(ranked.join(scratch.written(cores.where("n > 1").drop("n"), "cores"), "core"), "shared")
+        differing = shared.where("differ")
+        kinds = written(spark, differing.groupBy("core", "cover").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "lo", "hi")).alias("node")), "suffix_nodes")
+        again = shared.where("not differ").unionByName(differing.join(kinds.where("n > 1").select("core", "cover"), ["core", "cover"]))
         spans.append(written(spark, again.select("doc_id", F.greatest("at", F.lit(0)).alias("begin"), (F.col("at") + (width - 1 + length)).alias("end")), "repeated_spans"))
-        if width > 1:
-            mixed_cores = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("covers")).where("covers > 1").select("core")
-            nodes, before = written(spark, kinds.join(mixed_cores, "core").select("node.*"), "suffix_nodes"), width
+        nodes, before = kinds.select("node.*"), width
+        scratch.remove()
     return reduce(DataFrame.unionAll, spans)
 
 
