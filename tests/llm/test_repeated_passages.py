@@ -57,6 +57,14 @@ def test_ranks_are_removed_when_their_round_ends(spark, odd_documents):
     assert repeated_spans(odd_documents).count() > 0 and there() == before
 
 
+def test_only_named_documents_are_compared(spark):
+    random.seed(8)
+    text = "".join(random.choices("abcd ", k=900))
+    docs = spark.createDataFrame([(1, text), (2, text[:600]), (3, text), (None, text)], "doc_id long, text string")
+    found = lambda *ids: {r.doc_id for r in repeated_spans(docs, 400, spark.createDataFrame([(i,) for i in ids], "doc_id long")).collect()}
+    assert found(1, 2) == {1, 2} and found(3) == set()
+
+
 def test_odd_rows(odd_documents, no_documents):
     got = {r.doc_id: (r.n_bytes, r.n_removed) for r in removed_repeats(odd_documents).collect()}
     assert got[1] == (0, 0) and got[8] == (15_000, 15_000) and got[9] == (5_000, 5_000) and got[None] == (1, 0)

@@ -154,7 +154,7 @@ def _next_ranks(docs: DataFrame, nodes: DataFrame, before: int, width: int, leng
     return map_columns(rows, "doc_id long, at int, lo int, hi int, core long, cover long", start)
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, ids: DataFrame | None = None) -> DataFrame:
     """Byte ranges (``doc_id``, ``begin``, ``end``) that strings of ``length`` bytes occurring twice
     cover; they overlap, and ``end`` can lie beyond the text.
 
@@ -164,11 +164,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Most rows have nothing in common with others and are dropped by one count. A round's tables are
     removed when it ends; its spans and the rows to split stay.
+
+    With ``ids``, only the documents in it are compared. Later rounds ask for none but these anyway.
     """
     spark, spans, nodes, before = docs.sparkSession, [], None, None
+    compared = docs if ids is None else texts_of(docs, ids).join(ids, "doc_id", "left_semi")
     for width in widths(length):
         scratch = Scratch(spark, "suffix_ranks")
-        ranked = _first_ranks(docs, length) if nodes is None else _next_ranks(docs, nodes, before, width, length)
+        ranked = _first_ranks(compared, length) if nodes is None else _next_ranks(docs, nodes, before, width, length)
         ranked = scratch.written(ranked, "ranked")
         cores = ranked.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("cover") != F.max("cover")).alias("differ"))
         # From a written table, the join is free to split a rank that very many positions share.
@@ -211,10 +214,10 @@ def short_passages(docs: DataFrame, words: int, length: int) -> DataFrame:
     return found.join(repeated, "rank").select("doc_id", "begin", "end")
 
 
-def _spans_by_document(docs: DataFrame, length: int, min_words: int = 0) -> DataFrame:
+def _spans_by_document(docs: DataFrame, length: int, min_words: int = 0, ids: DataFrame | None = None) -> DataFrame:
     """The repeated spans of each document as lists: ``_doc``, ``_begins``, ``_ends``."""
     named = docs.where("doc_id is not null")
-    found = repeated_spans(named, length)
+    found = repeated_spans(named, length, ids)
     if min_words:
         found = found.unionByName(short_passages(named, min_words, length))
     return found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends"))
@@ -304,8 +307,8 @@ def repeats_and_passages(docs: DataFrame, length: int = 400, min_words: int = 51
 
     passages = written(docs.sparkSession, _spans_by_document(docs, _PASSAGE_BYTES, min_words), "passages")
     long = map_columns(passages, "doc_id long, longest long", start).where(F.col("longest") >= length).select("doc_id")
-    searched = docs.select("doc_id", "text").join(written(docs.sparkSession, long, "long_passages"), "doc_id", "left_semi")
-    rows = _with_spans(docs.select("doc_id", "text"), _spans_by_document(searched, length))
+    searched = written(docs.sparkSession, long, "long_passages")
+    rows = _with_spans(docs.select("doc_id", "text"), _spans_by_document(docs, length, ids=searched))
     return _removals(_with_spans(rows, passages.withColumnsRenamed({"_begins": "_passage_begins", "_ends": "_passage_ends"})), min_words)
 
 
